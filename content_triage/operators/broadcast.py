@@ -1,0 +1,25 @@
+"""Broadcasting only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    Counting runs a (small) job; it is meant for dimension-like inputs such as
+    watched folders or keyword rules, never for fact tables.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
+    """The rows of ``df``; raise when it has more than ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; use a join-based method")
+    return rows
