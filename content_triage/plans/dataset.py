@@ -22,9 +22,9 @@ from content_triage.operators import classify as classifying
 from content_triage.operators import dedupe, ocr, taxonomy
 from content_triage.operators.classify import rule_list
 from content_triage.plans import jobs, reports
-from content_triage.schemas import IMAGE_SOURCES, LISTING, RULES
+from content_triage.schemas import IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
 from content_triage.sources import files
-from content_triage.sources.tables import read_table
+from content_triage.sources.tables import overwrite_table, read_table
 from content_triage.workspace import work_dir
 
 
@@ -65,6 +65,12 @@ def _stored_articles(d: Deliveries, name: str = "articles", partition_key: str =
     return jobs.read_articles(d.spark, table)
 
 
+def _first_delivery_rows(d: Deliveries) -> DataFrame:
+    """The rows a first ingest of ``articles`` stores (one per fingerprint),
+    planned directly instead of being read back from the partitioned table."""
+    return jobs.prepare_articles(d.articles())
+
+
 def _stored_images(d: Deliveries) -> str:
     table = work_dir(d.spark, "images")
     jobs.ingest_images(d.listing("image_files"), d.sources(), table)
@@ -116,7 +122,8 @@ def unreachable_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_text(spark: SparkSession, root: str) -> DataFrame:
-    """Store the articles, label every stored row by its title, store the results."""
+    """Label every row a first ingest of ``articles`` stores by its title and
+    store the results in one write."""
     return _enrich_text(spark, root, "title")
 
 
@@ -128,17 +135,16 @@ def enrich_text_body(spark: SparkSession, root: str) -> DataFrame:
 def _enrich_text(spark: SparkSession, root: str, text_col: str) -> DataFrame:
     d = Deliveries(spark, root)
     ranked = _rules(d)
-    articles = work_dir(spark, "articles")
-    jobs.store_articles(d.articles(), articles)
-    results = jobs.enrich_text(spark, articles, ranked, work_dir(spark, "text_results"), text_col)
-    return results.select("title", "category", "row_hash")
+    table = work_dir(spark, "text_results")
+    overwrite_table(jobs.label_articles(_first_delivery_rows(d), ranked, text_col), table)
+    return read_table(spark, table, TEXT_RESULTS).select("title", "category", "row_hash")
 
 
 def keyword_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every (stored article, rule) pair whose keyword occurs in the title."""
     d = Deliveries(spark, root)
     ranked = _rules(d)
-    stored = _stored_articles(d)
+    stored = _first_delivery_rows(d)
     return classifying.keyword_matches(stored, "title", ranked, keep=("row_hash",))
 
 
@@ -146,7 +152,7 @@ def keyword_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per rule: stored articles whose title and readable images whose text contain it."""
     d = Deliveries(spark, root)
     ranked = _rules(d)
-    stored = _stored_articles(d)
+    stored = _first_delivery_rows(d)
     readable = _image_text(d).where(F.col("error").isNull())
     rules = spark.createDataFrame(ranked, RULES)
     text_hits = classifying.keyword_hits(stored, "title", ranked, "text_hits")
