@@ -70,6 +70,7 @@ def test_approx_ratio_close_to_exact(spark):
 
 
 def test_counts_by_date_use_utc_days(spark):
-    rows = [("Images", "a", "A", dt.datetime(2020, 1, 1, 23, 30)), ("Images", "b", "A", None)]
-    out = collect(reports.daily_counts_by_date(items(spark, rows)))
-    assert out == sorted([("Images", "A", dt.date(2020, 1, 1), 1), ("Images", "A", None, 1)], key=lambda r: (r[2] is not None, r))
+    late_evening_utc = dt.datetime(2020, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [("Images", "a", "A", late_evening_utc), ("Images", "b", "A", None)]
+    out = {tuple(r) for r in reports.daily_counts_by_date(items(spark, rows)).collect()}
+    assert out == {("Images", "A", dt.date(2020, 1, 1), 1), ("Images", "A", None, 1)}
