@@ -113,9 +113,17 @@ def store_articles(articles: DataFrame, table: str, partition_key: str = "hash")
     out = deduped.select(*STORED_ARTICLES.fieldNames()).observe(inserted, F.count(F.lit(1)).alias("rows"))
     out = out.hint("rebalance", "date_key")
     (append_table if exists else overwrite_table)(out, table, ["date_key"])
-    rows = int(seen.get.get("rows", 0))
-    distinct = int(unique.get.get("rows", 0))
-    return IngestReport(table, rows, rows - distinct, int(inserted.get.get("rows", 0)))
+    try:
+        rows, distinct, added = (int(o.get["rows"]) for o in (seen, unique, inserted))
+    except Exception:
+        # Adaptive execution replaces a plan whose result it finds empty, and
+        # its metrics are then never collected: nothing was inserted, and the
+        # delivery is counted with one aggregation instead.
+        counts = with_fingerprint(articles.select(*ARTICLE_COLUMNS)).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("row_hash").alias("d")
+        ).first()
+        rows, distinct, added = int(counts.n), int(counts.d), 0
+    return IngestReport(table, rows, rows - distinct, added)
 
 
 def ingest_text(spark: SparkSession, csv_path: str, table: str, partition_key: str = "hash") -> IngestReport:
