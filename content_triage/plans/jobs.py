@@ -229,6 +229,8 @@ def enrich_text(
 def label_images(image_text: DataFrame, rules, method: str = "expression") -> DataFrame:
     """(filename, category, modified) for every readable image."""
     readable = image_text.where(F.col("error").isNull())
+    if "modified" not in readable.columns:
+        readable = readable.withColumn("modified", F.lit(None).cast("timestamp"))
     return classify(readable, "text", rules, method).select(*IMAGE_RESULTS.fieldNames())
 
 
