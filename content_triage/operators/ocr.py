@@ -96,7 +96,10 @@ def _read_text_udf(factory):
                     errors.append(f"recogniser failed: {type(exc).__name__}: {exc}"[:1000])
             yield pd.DataFrame({"text": texts, "error": errors})
 
-    return read_text
+    # Marked non-deterministic so the optimizer never evaluates it twice
+    # (once per struct field) or moves a filter across it: reading an image
+    # is the expensive step and must run once per file.
+    return read_text.asNondeterministic()
 
 
 @pandas_udf(METADATA)
@@ -134,7 +137,8 @@ def extract_text(images: DataFrame, recogniser=None, keep: tuple[str, ...] = ("m
 def image_metadata(images: DataFrame) -> DataFrame:
     """(filename, height, width, n_channels, mode) from each image's PNG header;
     -1 in all four for files that are not complete PNGs."""
-    return images.select("filename", _image_header(F.col("imagebytes")).alias("m")).select(
+    header = _image_header.asNondeterministic()
+    return images.select("filename", header(F.col("imagebytes")).alias("m")).select(
         "filename", "m.height", "m.width", "m.n_channels", "m.mode"
     )
 
