@@ -110,6 +110,22 @@ def rules_of_current(taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, resolve_rules(flatten_taxonomy(parsed))
 
 
+def rules_of_version(taxonomy: DataFrame, version: int) -> DataFrame:
+    """The ranked rules of one taxonomy version; raise if it is unusable."""
+    chosen = taxonomy.where(F.col("version") == F.lit(version))
+    return rules_of_current(chosen)[1]
+
+
+def previous_valid_version(taxonomy: DataFrame) -> int | None:
+    """The highest usable version below the current one, if any.
+
+    Versions are few (one row each), so they are checked one by one."""
+    versions = sorted((r.version for r in taxonomy.select("version").distinct().collect()), reverse=True)
+    faulty = {r.version for r in taxonomy_problems(taxonomy).select("version").distinct().collect()}
+    older = [v for v in versions[1:] if v not in faulty]
+    return older[0] if older else None
+
+
 def unreachable_rules(rules: DataFrame) -> DataFrame:
     """Rules shadowed by a higher-ranked keyword contained in their own keyword.
 

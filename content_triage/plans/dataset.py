@@ -118,6 +118,36 @@ def unreachable_rules(spark: SparkSession, root: str) -> DataFrame:
     return taxonomy.unreachable_rules(rules)
 
 
+def label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Items whose label differs between the previous usable taxonomy version
+    and the current one: (source, item_key, item, old_category, new_category).
+
+    Both rule sets label the same stored rows in one pass each; only rows
+    whose labels differ are kept, so a taxonomy update can be reviewed
+    before it goes live.
+    """
+    d = Deliveries(spark, root)
+    previous = taxonomy.previous_valid_version(d.taxonomy())
+    current = _rules(d)
+    old = rule_list(taxonomy.rules_of_version(d.taxonomy(), previous)) if previous is not None else []
+    articles = _first_delivery_rows(d).select("title", "row_hash")
+    text = classifying.classify(
+        classifying.classify(articles, "title", old, output="old_category"), "title", current, output="new_category"
+    ).select(
+        F.lit("Text").alias("source"), F.col("row_hash").alias("item_key"), F.col("title").alias("item"),
+        "old_category", "new_category",
+    )
+    readable = _image_text(d).where(F.col("error").isNull())
+    images = classifying.classify(
+        classifying.classify(readable, "text", old, output="old_category"), "text", current, output="new_category"
+    ).select(
+        F.lit("Images").alias("source"), F.col("filename").alias("item_key"), F.col("filename").alias("item"),
+        "old_category", "new_category",
+    )
+    both = text.unionByName(images)
+    return both.where(F.col("old_category") != F.col("new_category"))
+
+
 # ---------------------------------------------------------------- text
 
 

@@ -59,6 +59,16 @@ def labelled_items(text_results: DataFrame | None, image_results: DataFrame | No
     return out
 
 
+def register_views(text_results: DataFrame, image_results: DataFrame) -> DataFrame:
+    """Name the result tables and their long form as temporary views
+    (``text_results``, ``image_results``, ``labelled_items``) for SQL."""
+    text_results.createOrReplaceTempView("text_results")
+    image_results.createOrReplaceTempView("image_results")
+    items = labelled_items(text_results, image_results)
+    items.createOrReplaceTempView("labelled_items")
+    return items
+
+
 def _ratio(items: DataFrame, distinct_items) -> DataFrame:
     per_category = items.groupBy("source", "category").agg(
         F.count(F.lit(1)).alias("rows"), distinct_items.alias("category_count")

@@ -56,3 +56,10 @@ def read_articles_stream(spark: SparkSession, path: str, **options: str) -> Data
     }
     settings.update({k: str(v) for k, v in options.items()})
     return spark.readStream.schema(ARTICLES).options(**settings).csv(path)
+
+
+def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Impose ``schema`` by column position: rename, then cast each column."""
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns cannot take a schema of {len(schema.fields)}")
+    return df.toDF(*schema.fieldNames()).to(schema)

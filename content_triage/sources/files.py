@@ -110,3 +110,17 @@ def image_set(listing: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(F.min_by(winner, order).alias("w"))
         .select("filename", "w.imagebytes", "w.folder", "w.modified")
     )
+
+
+def read_image_metadata(spark: SparkSession, path: str) -> DataFrame:
+    """Decode image files at ``path`` with Spark's ``image`` source:
+    (origin, height, width, n_channels, mode); files that cannot be decoded
+    keep their row with -1 dimensions."""
+    images = spark.read.format("image").option("dropInvalid", "false").load(path)
+    return images.select(
+        F.col("image.origin").alias("origin"),
+        F.col("image.height").alias("height"),
+        F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("n_channels"),
+        F.col("image.mode").alias("mode"),
+    )
