@@ -29,6 +29,9 @@ from content_triage.schemas import BENIGN
 
 # Rules are inlined into the plan; beyond this many use the automaton.
 MAX_EXPRESSION_RULES = 2_000
+# Hit counts use one conditional count per rule up to this many rules, and
+# a grouped count over the exploded matches beyond it.
+MAX_COUNT_COLUMNS = 500
 MAX_BROADCAST_RULES = 200_000
 
 
@@ -143,6 +146,9 @@ def keyword_hits(df: DataFrame, text_col: str, ranked: list[tuple[int, str, str]
     spark = df.sparkSession
     if not ranked:
         return spark.createDataFrame([], f"priority int, {output} long")
+    if len(ranked) > MAX_COUNT_COLUMNS:
+        matches = keyword_matches(df.select(text_col), text_col, ranked)
+        return matches.groupBy("priority").agg(F.count(F.lit(1)).alias(output))
     lowered = F.lower(F.col(text_col))
     counts = df.agg(
         *[F.count_if(lowered.contains(F.lit(k))).alias(f"h{p}") for p, k, _ in ranked]

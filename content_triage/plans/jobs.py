@@ -188,14 +188,51 @@ def extract_image_text(
     return read_table(spark, text_table, IMAGE_TEXT)
 
 
+# Up to this many names the top-n runs as one ordered take.
+MAX_ORDERED_TAKE = 1_000_000
+
+
 def first_images(images: DataFrame, n: int) -> DataFrame:
     """The ``n`` images with the smallest file names in binary order.
 
-    Only the names go through the top-n; the bytes are joined back, so the
-    ordering step never carries payloads.
+    Only the names go through the ordering; the bytes are joined back, so no
+    payload is sorted. For large ``n`` the names are range-partitioned and
+    only per-partition counts reach the Spark driver, so the choice stays
+    exact without funnelling ``n`` rows through one task.
     """
-    names = images.select("filename").orderBy("filename").limit(n)
-    return images.join(names, "filename", "left_semi")
+    names = images.select("filename")
+    if n <= MAX_ORDERED_TAKE:
+        chosen = names.orderBy("filename").limit(n)
+        return images.join(chosen, "filename", "left_semi")
+    return images.join(_smallest_names(names, n), "filename", "left_semi")
+
+
+def _smallest_names(names: DataFrame, n: int) -> DataFrame:
+    spark = names.sparkSession
+    ranged = names.repartitionByRange("filename").withColumn("part", F.spark_partition_id())
+    sizes = sorted((r.part, r.rows) for r in ranged.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).collect())
+    whole, needed, boundary = [], n, None
+    for part, rows in sizes:
+        if needed <= 0:
+            break
+        if rows <= needed:
+            whole.append(part)
+            needed -= rows
+        else:
+            boundary = part
+            break
+    kept = ranged.where(F.col("part").isin(whole)).select("filename")
+    if boundary is not None and needed > 0:
+        from pyspark.sql.window import Window
+
+        edge = (
+            ranged.where(F.col("part") == boundary)
+            .withColumn("i", F.row_number().over(Window.partitionBy("part").orderBy("filename")))
+            .where(F.col("i") <= needed)
+            .select("filename")
+        )
+        kept = kept.unionByName(edge)
+    return kept
 
 
 # ---------------------------------------------------------------- labels

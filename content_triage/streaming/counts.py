@@ -45,10 +45,9 @@ def apply_deltas(spark: SparkSession, table: str, deltas: DataFrame, batch_id: i
         )
         .where(F.col("items") != 0)
     )
-    rows = merged.collect()
-    if not rows:
-        rows = [(None, None, 0, batch_id)]
-    overwrite_table(spark.createDataFrame(rows, COUNTS), table)
+    # A row without a category records the batch even when every count is 0.
+    stamp = spark.createDataFrame([(None, None, 0, batch_id)], COUNTS)
+    overwrite_table(merged.unionByName(stamp), table)
 
 
 def current_counts(spark: SparkSession, *tables: str) -> DataFrame:

@@ -96,3 +96,12 @@ def test_resume_labels_only_unfinished_images(spark, tmp_path):
     assert sorted((r.filename, r.category) for r in out.collect()) == [("p.png", "Abuse"), ("q.png", "Unknown"), ("r.png", "Abuse")]
     again = jobs.resume_enrich_images(spark, table, ranked, results, str(tmp_path / "errors"))
     assert again.count() == 3
+
+
+def test_large_top_n_is_exact(spark, monkeypatch):
+    names = [f"{c}{i:03d}.png" for c in "bac" for i in range(40)]
+    images = spark.createDataFrame([(n, b"x") for n in names], "filename string, imagebytes binary").repartition(5)
+    monkeypatch.setattr(jobs, "MAX_ORDERED_TAKE", 10)
+    for n in (1, 37, 80, 119, 120, 500):
+        got = sorted(r.filename for r in jobs.first_images(images, n).collect())
+        assert got == sorted(names)[:n]
