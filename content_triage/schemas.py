@@ -39,7 +39,7 @@ IMAGE_SOURCES = StructType(
     ]
 )
 
-# Stored images: the contract columns first, then where the file came from.
+# Stored images: the columns jobs return first, then where the file came from.
 IMAGES = StructType(
     [
         StructField("filename", StringType()),

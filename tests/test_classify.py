@@ -14,7 +14,7 @@ from content_triage.operators.classify import classify, keyword_matches, rule_li
 # A small taxonomy made up for the tests: a keyword listed twice ('eriner'),
 # one shadowed by a higher-ranked keyword ('thanea' contains 'anea'), upper
 # case, a phrase and an accented keyword.
-FIXTURE_TAXONOMY = {
+SAMPLE_TAXONOMY = {
     "threat_categories": [
         {"category": "Abuse", "keywords": ["loser", "worthless"]},
         {"category": "Alpha", "keywords": ["thanedble", "IED", "eriner"]},
@@ -55,7 +55,7 @@ GOLDEN = [
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    tax = spark.createDataFrame([(1, json.dumps(FIXTURE_TAXONOMY, indent=2))], "version long, document string")
+    tax = spark.createDataFrame([(1, json.dumps(SAMPLE_TAXONOMY, indent=2))], "version long, document string")
     _, resolved = taxonomy.rules_of_current(tax)
     return rule_list(resolved)
 
