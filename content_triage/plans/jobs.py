@@ -14,6 +14,7 @@ Stages and the tables they exchange::
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -368,10 +369,20 @@ def run_workflow(
     w = Workflow(root)
     rules = load_taxonomy(taxonomy, w.taxonomy, w.rules)
     ranked = rule_list(rules)
-    ingest_text(spark, csv_path, w.articles)
-    ingest_images(listing, sources, w.images)
-    extract_image_text(spark, w.images, w.image_text, recogniser)
-    enrich_text(spark, w.articles, ranked, w.text_results)
-    enrich_images(spark, w.image_text, ranked, w.image_results, w.image_errors)
+
+    def text_branch() -> None:
+        ingest_text(spark, csv_path, w.articles)
+        enrich_text(spark, w.articles, ranked, w.text_results)
+
+    def image_branch() -> None:
+        ingest_images(listing, sources, w.images)
+        extract_image_text(spark, w.images, w.image_text, recogniser)
+        enrich_images(spark, w.image_text, ranked, w.image_results, w.image_errors)
+
+    # The two sources share nothing until the reports, so their jobs are
+    # submitted from two threads and run side by side; any failure raises.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for branch in [pool.submit(text_branch), pool.submit(image_branch)]:
+            branch.result()
     paths = write_reports(spark, w.text_results, w.image_results, w.reports)
     return read_table(spark, paths["category_ratio"])
