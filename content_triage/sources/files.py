@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from content_triage.operators.broadcast import broadcast_if_small
 
 
+# The fixed schema of Spark's binaryFile source (streams must state it).
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
 def list_folders(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     """A listing of every file under ``locations`` (recursively; :func:`image_set`
     keeps only the files directly inside a watched folder)."""
@@ -41,6 +45,7 @@ def stream_folders(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The files landing anywhere under ``root`` as a stream, in listing form."""
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .options(**options)
         .load(root.rstrip("/"))
