@@ -14,9 +14,9 @@ Three interchangeable methods:
                 (needs ``pyahocorasick``); one pass per text whatever the
                 number of rules, so it suits whole documents and large rule
                 sets.
-``join``        a broadcast theta join of rows to rules, then ``min_by`` per
-                row key; every match is materialised, so it is the basis of
-                :func:`keyword_matches`.
+``join``        a broadcast theta join of the distinct texts to the rules,
+                then ``min_by`` per text, joined back on the text; it
+                materialises every match, like :func:`keyword_matches`.
 """
 
 from __future__ import annotations
@@ -87,18 +87,22 @@ def _rules_frame(df: DataFrame, ranked: list[tuple[int, str, str]]) -> DataFrame
 def classify_by_join(
     df: DataFrame, text_col: str, ranked: list[tuple[int, str, str]], output: str = "category"
 ) -> DataFrame:
-    """Broadcast theta join of rows to rules; the smallest priority wins."""
-    keyed = df.withColumn("__row", F.monotonically_increasing_id())
+    """Broadcast theta join of the distinct lower-cased texts to the rules.
+
+    A label depends only on the text, so each distinct text is matched once
+    (a text repeated by many rows costs one match), the smallest priority
+    wins, and the labels are joined back on the text.
+    """
+    lowered = "__lowered_text"
+    keyed = df.withColumn(lowered, F.lower(F.col(text_col)))
+    texts = keyed.select(lowered).where(F.col(lowered).isNotNull()).distinct()
     rules = F.broadcast(_rules_frame(df, ranked))
-    text = F.lower(keyed[text_col])
-    matches = keyed.select("__row", text.alias("__t")).join(
-        rules, F.col("__t").contains(rules["keyword"])
-    )
-    best = matches.groupBy("__row").agg(F.min_by("category", "priority").alias(output))
+    matches = texts.join(rules, F.col(lowered).contains(rules["keyword"]))
+    best = matches.groupBy(lowered).agg(F.min_by("category", "priority").alias(output))
     return (
-        keyed.join(best, "__row", "left")
+        keyed.join(best, lowered, "left")
         .withColumn(output, F.coalesce(F.col(output), F.lit(BENIGN)))
-        .drop("__row")
+        .drop(lowered)
     )
 
 
