@@ -24,7 +24,9 @@ COLOUR_TYPE_CHANNELS = {0: (1, 0), 2: (3, 16), 3: (3, 16), 4: (4, 24), 6: (4, 24
 
 
 class PngError(ValueError):
-    """The bytes are not a complete PNG."""
+    """The bytes are not a complete PNG. Messages start with the kind of
+    failure ('empty file', 'not a PNG signature', 'truncated', 'bad CRC',
+    'no IEND chunk', 'trailing data'), then a colon and the detail."""
 
 
 @dataclass
@@ -81,17 +83,17 @@ def read_png(data: bytes | None) -> Png:
     seen_end = False
     while offset < end:
         if end - offset < 12:
-            raise PngError(f"truncated chunk header at byte {offset}")
+            raise PngError(f"truncated: chunk header at byte {offset}")
         (length,) = struct.unpack_from(">I", data, offset)
         kind = data[offset + 4 : offset + 8]
         body_start = offset + 8
         body_end = body_start + length
         if body_end + 4 > end:
-            raise PngError(f"chunk {kind!r} at byte {offset} runs past the end of the file")
+            raise PngError(f"truncated: chunk {kind!r} at byte {offset} runs past the end of the file")
         body = data[body_start:body_end]
         (crc,) = struct.unpack_from(">I", data, body_end)
         if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
-            raise PngError(f"bad CRC in chunk {kind!r} at byte {offset}")
+            raise PngError(f"bad CRC: chunk {kind!r} at byte {offset}")
         offset = body_end + 4
         if kind == b"IHDR" and length >= 13:
             png.width, png.height, png.bit_depth, png.colour_type = struct.unpack_from(">IIBB", body, 0)
@@ -111,7 +113,7 @@ def read_png(data: bytes | None) -> Png:
     if not seen_end:
         raise PngError("no IEND chunk")
     if offset != end:
-        raise PngError(f"{end - offset} bytes after IEND")
+        raise PngError(f"trailing data: {end - offset} bytes after IEND")
     return png
 
 

@@ -22,7 +22,7 @@ from content_triage.operators import classify as classifying
 from content_triage.operators import dedupe, ocr, taxonomy
 from content_triage.operators.classify import rule_list
 from content_triage.plans import jobs, reports
-from content_triage.schemas import IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
+from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
 from content_triage.sources import files
 from content_triage.sources.tables import overwrite_table, read_table
 from content_triage.workspace import work_dir
@@ -308,10 +308,25 @@ def enrich_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Stored images that cannot be read, with the reason."""
+    """Quarantine the stored images that cannot be read: store and return
+    (filename, error)."""
     d = Deliveries(spark, root)
     images = read_table(spark, _stored_images(d))
-    return jobs.image_errors(ocr.extract_text(images))
+    table = work_dir(spark, "image_errors")
+    overwrite_table(jobs.image_errors(ocr.extract_text(images)), table)
+    return read_table(spark, table, IMAGE_ERRORS)
+
+
+def errors_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable images per watched folder and kind of failure
+    (folder, reason, images), to find a scanner or upload path that
+    produces broken files. The kind is the part of the message before its
+    detail."""
+    d = Deliveries(spark, root)
+    images = files.image_set(d.listing("image_files"), d.sources())
+    failed = ocr.extract_text(images, keep=("folder",)).where(F.col("error").isNotNull())
+    reason = F.substring_index(F.regexp_replace(F.col("error"), "^unreadable image: ", ""), ":", 1)
+    return failed.groupBy("folder", reason.alias("reason")).agg(F.count(F.lit(1)).alias("images"))
 
 
 def enrich_images_limited(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

@@ -105,3 +105,19 @@ def test_large_top_n_is_exact(spark, monkeypatch):
     for n in (1, 37, 80, 119, 120, 500):
         got = sorted(r.filename for r in jobs.first_images(images, n).collect())
         assert got == sorted(names)[:n]
+
+
+def test_errors_are_grouped_by_folder_and_kind(spark, tmp_path):
+    from content_triage.plans import dataset
+
+    when = dt.datetime(2020, 1, 1)
+    good = make_png(1, 1)
+    files = [("file:/in/a/ok.png", good), ("file:/in/a/cut.png", good[:-6]), ("file:/in/a/junk.png", b"junk"),
+             ("file:/in/b/junk2.png", b"more junk"), ("file:/in/b/cut2.png", good[:30])]
+    folder = tmp_path / "deliveries"
+    spark.createDataFrame([(p, when, len(b), b) for p, b in files], LISTING).write.parquet(str(folder / "image_files.parquet"))
+    spark.createDataFrame([("a", "file:/in/a", 1, "scan"), ("b", "file:/in/b", 2, "scan")], SOURCES).write.parquet(
+        str(folder / "image_sources.parquet")
+    )
+    got = sorted(tuple(r) for r in dataset.errors_by_folder(spark, str(folder)).collect())
+    assert got == [("a", "not a PNG signature", 1), ("a", "truncated", 1), ("b", "not a PNG signature", 1), ("b", "truncated", 1)]
