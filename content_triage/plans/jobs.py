@@ -39,6 +39,7 @@ from content_triage.schemas import (
 )
 from content_triage.sources.csv import read_articles_csv
 from content_triage.sources.files import image_set
+from content_triage.workspace import checkpoint_root
 from content_triage.sources.tables import (
     append_table,
     overwrite_table,
@@ -155,6 +156,10 @@ def ingest_images(listing: DataFrame, sources: DataFrame, table: str, mode: str
         append_table(incoming, table)
     elif mode == "upsert":
         if table_exists(spark, table):
+            # The key check and the merge both read the incoming images; a
+            # reliable checkpoint computes them once and cuts the lineage.
+            checkpoint_root(spark)
+            incoming = incoming.checkpoint(eager=True)
             checked = check_unique_source(incoming, "filename", ["imagebytes", "folder", "modified"])
             merged = upsert(read_table(spark, table, IMAGES), checked, "filename",
                             ["imagebytes", "folder", "modified"])
@@ -313,7 +318,10 @@ def resume_enrich_images(
     for done in (results_table, errors_table):
         if table_exists(spark, done):
             images = new_rows(images, read_table(spark, done).select("filename"), "filename")
-    text = extract_text(images, recogniser)
+    # Results and errors are two writes; the text is read once and kept in
+    # the shared checkpoint folder for both.
+    checkpoint_root(spark)
+    text = extract_text(images, recogniser).checkpoint(eager=True)
     append_table(label_images(text, ranked, method), results_table)
     append_table(image_errors(text), errors_table)
     return read_table(spark, results_table, IMAGE_RESULTS)
