@@ -119,7 +119,7 @@ def _image_header(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["height", "width", "n_channels", "mode"], dtype="int32")
 
 
-def extract_text(images: DataFrame, recogniser=None, keep: tuple[str, ...] = ("modified",)) -> DataFrame:
+def extract_text(images: DataFrame, recogniser=None, keep: tuple[str, ...] = ("modified", "digest")) -> DataFrame:
     """(filename, text, error, *keep) for every image of ``images``.
 
     ``text`` is NULL exactly when ``error`` is set. Only the bytes travel to

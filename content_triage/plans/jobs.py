@@ -160,9 +160,9 @@ def ingest_images(listing: DataFrame, sources: DataFrame, table: str, mode: str
             # reliable checkpoint computes them once and cuts the lineage.
             checkpoint_root(spark)
             incoming = incoming.checkpoint(eager=True)
-            checked = check_unique_source(incoming, "filename", ["imagebytes", "folder", "modified"])
-            merged = upsert(read_table(spark, table, IMAGES), checked, "filename",
-                            ["imagebytes", "folder", "modified"])
+            values = ["imagebytes", "folder", "modified", "digest"]
+            checked = check_unique_source(incoming, "filename", values)
+            merged = upsert(read_table(spark, table, IMAGES), checked, "filename", values)
             overwrite_table(merged, table)
         else:
             overwrite_table(incoming, table)
@@ -198,6 +198,51 @@ def extract_image_text(
 MAX_ORDERED_TAKE = 1_000_000
 
 
+def refresh_image_text(spark: SparkSession, images_table: str, text_table: str, recogniser=None) -> DataFrame:
+    """Bring the image text table up to date with the images table.
+
+    Only images that are new, or whose bytes changed (another digest), are
+    read; the text of unchanged images is kept, and the text of replaced or
+    removed images is dropped. The table is rewritten as one snapshot.
+    """
+    if not table_exists(spark, text_table):
+        return extract_image_text(spark, images_table, text_table, recogniser)
+    images = read_table(spark, images_table, IMAGES)
+    current = images.select("filename", "digest", "modified")
+    stored = read_table(spark, text_table, IMAGE_TEXT)
+    kept = stored.drop("modified").join(current, ["filename", "digest"])
+    todo = images.join(stored.select("filename", "digest"), ["filename", "digest"], "left_anti")
+    fresh = extract_text(todo, recogniser)
+    overwrite_table(kept.select(*IMAGE_TEXT.fieldNames()).unionByName(fresh.select(*IMAGE_TEXT.fieldNames())), text_table)
+    return read_table(spark, text_table, IMAGE_TEXT)
+
+
+def refresh_text_results(
+    spark: SparkSession, articles_table: str, ranked: list[tuple[int, str, str]], results_table: str
+) -> DataFrame:
+    """Bring the text results up to date with the stored articles.
+
+    The rules that produced the results are stored beside them. With the
+    same rules, only stored rows without a result are labelled and appended
+    (stored rows never change); with other rules every row is labelled again
+    in one overwrite.
+    """
+    rules_used = f"{results_table.rstrip('/')}_rules"
+    same = (
+        table_exists(spark, results_table)
+        and table_exists(spark, rules_used)
+        and sorted(tuple(r) for r in read_table(spark, rules_used, RULES).collect()) == sorted(ranked)
+    )
+    if same:
+        articles = read_articles(spark, articles_table)
+        unlabelled = new_rows(articles, read_table(spark, results_table, TEXT_RESULTS), "row_hash")
+        append_table(label_articles(unlabelled, ranked), results_table)
+        return read_table(spark, results_table, TEXT_RESULTS)
+    results = enrich_text(spark, articles_table, ranked, results_table)
+    overwrite_table(spark.createDataFrame(ranked, RULES), rules_used)
+    return results
+
+
 def first_images(images: DataFrame, n: int) -> DataFrame:
     """The ``n`` images with the smallest file names in binary order.
 
@@ -370,8 +415,10 @@ def run_workflow(
     """Every stage from raw deliveries to the reports; returns the category ratio.
 
     Running it again with later deliveries refreshes the stored tables
-    (insert-only for articles, upsert for images), re-labels both sources and
-    rewrites all three reports; a repeat with the same deliveries changes
+    (insert-only for articles, upsert for images) and brings the results up
+    to date: only new or changed images are read, and articles are labelled
+    again only when the rules changed (otherwise only new rows are). All
+    three reports are rewritten; a repeat with the same deliveries changes
     nothing.
     """
     w = Workflow(root)
@@ -380,11 +427,11 @@ def run_workflow(
 
     def text_branch() -> None:
         ingest_text(spark, csv_path, w.articles)
-        enrich_text(spark, w.articles, ranked, w.text_results)
+        refresh_text_results(spark, w.articles, ranked, w.text_results)
 
     def image_branch() -> None:
         ingest_images(listing, sources, w.images)
-        extract_image_text(spark, w.images, w.image_text, recogniser)
+        refresh_image_text(spark, w.images, w.image_text, recogniser)
         enrich_images(spark, w.image_text, ranked, w.image_results, w.image_errors)
 
     # The two sources share nothing until the reports, so their jobs are

@@ -39,13 +39,15 @@ IMAGE_SOURCES = StructType(
     ]
 )
 
-# Stored images: the columns jobs return first, then where the file came from.
+# Stored images: the columns jobs return first, then where the file came
+# from and a 64-bit digest of the bytes (to tell changed files apart).
 IMAGES = StructType(
     [
         StructField("filename", StringType()),
         StructField("imagebytes", BinaryType()),
         StructField("folder", StringType()),
         StructField("modified", TimestampType()),
+        StructField("digest", LongType()),
     ]
 )
 
@@ -55,6 +57,7 @@ IMAGE_TEXT = StructType(
         StructField("text", StringType()),
         StructField("error", StringType()),
         StructField("modified", TimestampType()),
+        StructField("digest", LongType()),
     ]
 )
 

@@ -94,7 +94,7 @@ def eligible_files(listing: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def image_set(listing: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row per file name: filename, imagebytes, folder, modified.
+    """One row per file name: filename, imagebytes, folder, modified, digest.
 
     The winner of a name is the file of the lowest-ranked folder; among rows
     of one path the latest ``modified`` (then the longer, then by content
@@ -109,11 +109,11 @@ def image_set(listing: DataFrame, sources: DataFrame) -> DataFrame:
         (-F.col("length")).alias("longest"),
         F.xxhash64("imagebytes").alias("content"),
     )
-    winner = F.struct("imagebytes", "folder", "modified")
+    winner = F.struct("imagebytes", "folder", "modified", F.xxhash64("imagebytes").alias("digest"))
     return (
         files.groupBy("filename")
         .agg(F.min_by(winner, order).alias("w"))
-        .select("filename", "w.imagebytes", "w.folder", "w.modified")
+        .select("filename", "w.imagebytes", "w.folder", "w.modified", "w.digest")
     )
 
 

@@ -121,3 +121,39 @@ def test_errors_are_grouped_by_folder_and_kind(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in dataset.errors_by_folder(spark, str(folder)).collect())
     assert got == [("a", "not a PNG signature", 1), ("a", "truncated", 1), ("b", "not a PNG signature", 1), ("b", "truncated", 1)]
+
+
+class TaggingRecogniser:
+    """Returns the embedded text prefixed by a run tag, to see which run read a file."""
+
+    def __init__(self, tag):
+        self.tag = tag
+
+    def __call__(self):
+        tag = self.tag
+        return lambda png, data: f"{tag}:{png.text.get('ocr', '')}"
+
+
+def test_refresh_reads_only_new_or_changed_images(spark, tmp_path):
+    sources = spark.createDataFrame([("a", "file:/in/a", 1, "scan")], SOURCES)
+    first = [listing_row("file:/in/a/p.png", make_png(1, 1, {"ocr": "one"})), listing_row("file:/in/a/q.png", make_png(1, 1, {"ocr": "two"}))]
+    table, text = str(tmp_path / "images"), str(tmp_path / "text")
+    jobs.ingest_images(spark.createDataFrame(first, LISTING), sources, table)
+    jobs.refresh_image_text(spark, table, text, TaggingRecogniser("r1"))
+    second = [listing_row("file:/in/a/q.png", make_png(1, 1, {"ocr": "new"}), 2), listing_row("file:/in/a/s.png", make_png(1, 1, {"ocr": "three"}))]
+    jobs.ingest_images(spark.createDataFrame(second, LISTING), sources, table)
+    jobs.refresh_image_text(spark, table, text, TaggingRecogniser("r2"))
+    out = jobs.refresh_image_text(spark, table, text, TaggingRecogniser("r3"))
+    assert {r.filename: r.text for r in out.collect()} == {"p.png": "r1:one", "q.png": "r2:new", "s.png": "r2:three"}
+
+
+def test_text_results_relabel_only_when_rules_change(spark, tmp_path):
+    schema = "title string, text string, subject string, date string"
+    table, results = str(tmp_path / "articles"), str(tmp_path / "results")
+    jobs.store_articles(spark.createDataFrame([("a loser", "x", "s", "d")], schema), table)
+    jobs.refresh_text_results(spark, table, [(1, "loser", "Abuse")], results)
+    jobs.store_articles(spark.createDataFrame([("calm", "x", "s", "d")], schema), table)
+    same = jobs.refresh_text_results(spark, table, [(1, "loser", "Abuse")], results)
+    assert sorted((r.title, r.category) for r in same.collect()) == [("a loser", "Abuse"), ("calm", "Unknown")]
+    changed = jobs.refresh_text_results(spark, table, [(1, "calm", "Quiet")], results)
+    assert sorted((r.title, r.category) for r in changed.collect()) == [("a loser", "Unknown"), ("calm", "Quiet")]
