@@ -70,19 +70,15 @@ def _commit(spark: SparkSession, snapshot: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The committed contents of a table; an empty table when it has no files yet."""
+    """The committed contents of a table. Give ``schema`` to read a table that
+    may hold no data files (an empty partitioned write leaves none)."""
     snapshot = current_snapshot(spark, path)
     if snapshot is None:
         raise FileNotFoundError(f"no committed table at {path}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        return reader.parquet(snapshot)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    return reader.parquet(snapshot)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
