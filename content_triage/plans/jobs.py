@@ -385,9 +385,15 @@ def write_reports(spark: SparkSession, text_results: str, image_results: str, fo
         "daily_counts": f"{folder}/daily_counts",
         "latest_per_category": f"{folder}/latest_per_category",
     }
-    overwrite_table(reports.category_ratio(items), paths["category_ratio"])
-    overwrite_table(reports.daily_counts(items), paths["daily_counts"])
-    overwrite_table(reports.latest_per_category(items), paths["latest_per_category"])
+    plans = {
+        "category_ratio": reports.category_ratio(items),
+        "daily_counts": reports.daily_counts(items),
+        "latest_per_category": reports.latest_per_category(items),
+    }
+    # Three small independent jobs: submitted together, any failure raises.
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        for done in [pool.submit(overwrite_table, df, paths[name]) for name, df in plans.items()]:
+            done.result()
     return paths
 
 
