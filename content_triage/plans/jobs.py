@@ -14,6 +14,7 @@ Stages and the tables they exchange::
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -49,6 +50,8 @@ from content_triage.sources.tables import (
 
 PARTITION_KEYS = {"hash": hash_partition_key, "slug": slug_partition_key}
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- taxonomy
 
@@ -125,7 +128,12 @@ def store_articles(articles: DataFrame, table: str, partition_key: str = "hash")
             F.count(F.lit(1)).alias("n"), F.count_distinct("row_hash").alias("d")
         ).first()
         rows, distinct, added = int(counts.n), int(counts.d), 0
-    return IngestReport(table, rows, rows - distinct, added)
+    report = IngestReport(table, rows, rows - distinct, added)
+    log.info(
+        "articles into %s: %d delivered, %d removed as repeats, %d inserted",
+        table, report.input_rows, report.repeats_removed, report.inserted,
+    )
+    return report
 
 
 def ingest_text(spark: SparkSession, csv_path: str, table: str, partition_key: str = "hash") -> IngestReport:
