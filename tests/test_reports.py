@@ -74,3 +74,17 @@ def test_counts_by_date_use_utc_days(spark):
     rows = [("Images", "a", "A", late_evening_utc), ("Images", "b", "A", None)]
     out = {tuple(r) for r in reports.daily_counts_by_date(items(spark, rows)).collect()}
     assert out == {("Images", "A", dt.date(2020, 1, 1), 1), ("Images", "A", None, 1)}
+
+
+def test_sql_reports_equal_dataframe_reports(spark):
+    from content_triage.plans.reports_sql import report_sql
+
+    text = spark.createDataFrame(
+        [(t, c, f"h{i}", None) for i, (t, c) in enumerate([("x", "A"), ("x", "A"), ("yy", "B"), ("z", "Unknown"), (None, "A"), ("w" * 365, "Unknown")])],
+        "title string, category string, row_hash string, date string",
+    )
+    images = spark.createDataFrame([("f.png", "A", None), ("g.png", "Unknown", None)], "filename string, category string, modified timestamp")
+    items = reports.register_views(text, images)
+    for name, frame in [("category_ratio", reports.category_ratio(items)), ("daily_counts", reports.daily_counts(items)),
+                        ("latest_per_category", reports.latest_per_category(items))]:
+        assert sorted(map(tuple, report_sql(spark, name).collect()), key=str) == sorted(map(tuple, frame.collect()), key=str), name
