@@ -48,12 +48,14 @@ def link_buckets(
     members: DataFrame,
     linked: Callable[[DataFrame], DataFrame],
     enough: Callable[[DataFrame], DataFrame] = lambda meetings: meetings.select("a", "b").distinct(),
+    possible: str = "true",
 ) -> DataFrame:
     """(item, component) of the items that are linked with another one.
 
     ``members`` (bucket, item, rank) lists the buckets of each item, all three as
     long; an item of the smallest rank is central to its bucket. ``linked``
-    returns those of the pairs (a, b) that are links. ``enough`` turns the
+    returns those of the pairs (a, b) that are links. ``possible`` is a condition
+    on the ranks ``x_rank`` and ``y_rank`` of two items that meet. ``enough`` turns the
     meetings of pairs (a, b, a_rank, b_rank), one for each bucket that a pair
     shares, into the pairs worth a look.
     """
@@ -71,7 +73,7 @@ def link_buckets(
     # Of two groups that meet in a bucket, at most one is the central member's.
     outer = placed.where("own != core").select("bucket", F.col("item").alias("x"), F.col("rank").alias("x_rank"), F.col("own").alias("x_own"))
     inner = placed.select("bucket", F.col("item").alias("y"), F.col("rank").alias("y_rank"), F.col("own").alias("y_own"), (F.col("own") == F.col("core")).alias("y_central"))
-    meetings = outer.join(inner, "bucket").where("x_own != y_own and (y_central or x < y)")
+    meetings = outer.join(inner, "bucket").where(f"x_own != y_own and (y_central or x < y) and {possible}")
     first_x = F.col("x") < F.col("y")
     pairs = meetings.select(
         *[F.when(first_x, F.col(x)).otherwise(F.col(y)).alias(name) for name, x, y in (("a", "x", "y"), ("b", "y", "x"), ("a_rank", "x_rank", "y_rank"), ("b_rank", "y_rank", "x_rank"))]

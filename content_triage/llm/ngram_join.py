@@ -22,7 +22,7 @@ from content_triage.llm.text import WordHashes, as_bytes, hash_runs, mix, of_wor
 #: Counters of the sketch that estimates how common a shingle is.
 COUNTERS = 1 << 20
 #: Most shared shingles that the choice of a prefix may ask for.
-MOST_NEEDED = 7
+MOST_NEEDED = 15
 BLOCK = 1 << 12
 
 
@@ -114,26 +114,27 @@ def prefixes(documents: DataFrame, counters: np.ndarray, words_in_one: int, perc
                 length, need = prefix_length(np.maximum(common[order] - usual, 0) + 1, percent)
                 buckets.append(found[order[:length]].view(np.int64))
                 items.append(np.full(length, _digest(found)))
-                ranks.append(np.arange(length) << 34 | len(found) << 3 | need)
+                ranks.append(np.arange(length) << 37 | len(found) << 6 | need)
             if buckets:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (buckets, items, ranks)], names=["bucket", "item", "rank"])
 
     return documents.select("text").mapInArrow(list_prefix, "bucket long, item long, rank long")
 
 
-def enough_shared(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can be similar by their sizes and by the listed shingles they share."""
-    place, size, need = (lambda side: F.shiftright(f"{side}_rank", 34)), (lambda side: F.expr(f"shiftright({side}_rank, 3) & 2147483647")), (lambda side: F.expr(f"{side}_rank & 7"))
-    met = meetings.where(f"100 * least(shiftright(a_rank, 3) & 2147483647, shiftright(b_rank, 3) & 2147483647) >= {percent} * greatest(shiftright(a_rank, 3) & 2147483647, shiftright(b_rank, 3) & 2147483647)")
-    pairs = met.groupBy("a", "b").agg(
-        F.count("*").alias("shared"),
-        *[F.min(f(side)).alias(f"{side}_{name}") for side in "ab" for name, f in (("place", place), ("size", size), ("need", need))],
-    )
-    overlap = f"ceil({percent} * (a_size + b_size) / {100 + percent}.0)"
-    unlisted = lambda side: f"ceil({percent} * {side}_size / 100.0) - {side}_need"
-    return pairs.where(
-        f"shared >= least(a_need, b_need) and least(a_size - a_place, b_size - b_place) >= {overlap} and shared + greatest({unlisted('a')}, {unlisted('b')}) >= {overlap}"
-    ).select("a", "b")
+def in_reach(percent: int) -> str:
+    """Whether a shared shingle counts for a pair. Similar sets share at least
+    ``overlap`` shingles, so the first ones that they share come early in both."""
+    x_size, y_size = (f"(shiftright({side}_rank, 6) & 2147483647)" for side in "xy")
+    overlap = f"ceil({percent} * ({x_size} + {y_size}) / {100 + percent}.0)"
+    need = "least(x_rank & 63, y_rank & 63)"
+    early = " and ".join(f"shiftright({side}_rank, 37) < {size} - {overlap} + {need}" for side, size in (("x", x_size), ("y", y_size)))
+    return f"100 * least({x_size}, {y_size}) >= {percent} * greatest({x_size}, {y_size}) and {early}"
+
+
+def enough_shared(meetings: DataFrame) -> DataFrame:
+    """Pairs that share as many early shingles as both need at least."""
+    need = F.least(F.min(F.expr("a_rank & 63")), F.min(F.expr("b_rank & 63")))
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), need.alias("need")).where("shared >= need").select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words_in_one: int = 5, percent: int = 80) -> DataFrame:
@@ -158,7 +159,7 @@ def near_duplicates(documents: DataFrame, words_in_one: int = 5, percent: int =
         a, b = (texts.select(F.col("item").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return pairs.join(b, "b").join(a, "a").mapInArrow(lambda batches: _similar(batches, words_in_one, percent), "a long, b long")
 
-    groups = link_buckets(prefixes(documents, counters, words_in_one, percent), linked, lambda meetings: enough_shared(meetings, percent))
+    groups = link_buckets(prefixes(documents, counters, words_in_one, percent), linked, enough_shared, in_reach(percent))
     placed = sets.where("size > 0").join(groups, "item", "left").select("doc_id", "size", F.coalesce("component", "item").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.where("size = 0").select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
