@@ -27,7 +27,7 @@ def row_fingerprint_null_safe(columns: Sequence[str]) -> Column:
     The object names each non-NULL column, in order, so the position of a
     NULL changes the hash.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "true"}), 256)
 
 
 def hash_partition_key(value: Column) -> Column:

@@ -15,8 +15,8 @@ def percent_label(part: Column, whole: Column) -> Column:
     """
     part = part.cast("long")
     whole = whole.cast("long")
-    hundredths = (part * F.lit(20_000) + whole).cast("decimal(38,0)") / (whole * F.lit(2))
-    h = F.floor(hundredths).cast("long")
+    # Whole-number division: a decimal quotient would be rounded before the floor.
+    h = F.call_function("div", part * F.lit(20_000) + whole, whole * F.lit(2))
     units = F.floor(h / F.lit(100)).cast("long").cast("string")
     cents = h % F.lit(100)
     decimals = F.when(cents % F.lit(10) == 0, (cents / F.lit(10)).cast("long").cast("string")).otherwise(

@@ -47,16 +47,8 @@ def check_unique_source(source: DataFrame, key: str, value_cols: Sequence[str])
 def upsert(target: DataFrame, source: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """Rows of target and source by key; a key in the source takes the source's values.
 
-    Presence flags, not ``coalesce``, decide which side wins, so an update may
-    set a value to NULL.
+    Rows of the target are only checked against the source's keys, so a small
+    delivery doesn't shuffle what is stored.
     """
-    t = target.select(key, *value_cols, F.lit(True).alias("__in_target"))
-    s = source.select(key, *[F.col(c).alias(f"__new_{c}") for c in value_cols], F.lit(True).alias("__in_source"))
-    joined = t.join(s, key, "full_outer")
-    return joined.select(
-        key,
-        *[
-            F.when(F.col("__in_source"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
-            for c in value_cols
-        ],
-    )
+    kept = target.join(source.select(key), key, "left_anti")
+    return kept.select(key, *value_cols).unionByName(source.select(key, *value_cols))

@@ -2,14 +2,13 @@
 
 A *recogniser factory* is a picklable callable returning a recogniser; the
 factory runs once per Python worker batch iterator (so models or processes
-start once per partition, not per image), and the recogniser maps a parsed
-:class:`~content_triage.functions.png.Png` plus the raw bytes to text.
+start once per partition, not per image), and the recogniser maps the
+bytes of an image file, whatever its format, to text.
 
 The factory is also called once on the Spark driver before any task starts,
 so a recogniser that cannot start fails the whole job with one clear error
-instead of turning every image into an error row. Files that are not complete
-PNGs, and recogniser failures on single files, become error rows; one bad
-file never stops the others.
+instead of turning every image into an error row. Files that the
+recogniser cannot read become error rows; one bad file never stops the others.
 """
 
 from __future__ import annotations
@@ -23,21 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from content_triage.functions.png import Png, PngError, read_png
+from content_triage.functions.png import PngError, read_png
 
 
 class EmbeddedTextRecogniser:
     """Returns the text layer that scanners store in the image: the ``iTXt``
-    chunk with keyword ``ocr`` (UTF-8, line breaks kept), or ``''`` if none."""
+    chunk with keyword ``ocr`` (UTF-8, line breaks kept), or ``''`` if none. Only
+    complete PNG files can be read."""
 
     def __init__(self, keyword: str = "ocr") -> None:
         self.keyword = keyword
 
-    def __call__(self) -> Callable[[Png, bytes], str]:
+    def __call__(self) -> Callable[[bytes], str]:
         keyword = self.keyword
 
-        def recognise(png: Png, data: bytes) -> str:
-            return png.text.get(keyword, "")
+        def recognise(data: bytes) -> str:
+            return read_png(data).text.get(keyword, "")
 
         return recognise
 
@@ -47,7 +47,7 @@ class TesseractRecogniser:
     preprocessing). Needs Pillow, pytesseract and the tesseract binary on every
     executor."""
 
-    def __call__(self) -> Callable[[Png, bytes], str]:
+    def __call__(self) -> Callable[[bytes], str]:
         import io
         import shutil
 
@@ -59,7 +59,7 @@ class TesseractRecogniser:
         if shutil.which("tesseract") is None:
             raise RuntimeError("TesseractRecogniser needs the tesseract binary on PATH")
 
-        def recognise(png: Png, data: bytes) -> str:
+        def recognise(data: bytes) -> str:
             return pytesseract.image_to_string(Image.open(io.BytesIO(data)))
 
         return recognise
@@ -85,15 +85,14 @@ def _read_text_udf(factory):
             texts, errors = [], []
             for data in contents:
                 try:
-                    png = read_png(data)
-                    texts.append(recognise(png, bytes(data)))
+                    texts.append(recognise(bytes(data)))
                     errors.append(None)
                 except PngError as exc:
                     texts.append(None)
                     errors.append(f"unreadable image: {exc}")
                 except Exception as exc:
                     texts.append(None)
-                    errors.append(f"recogniser failed: {type(exc).__name__}: {exc}"[:1000])
+                    errors.append(f"recogniser failed: {type(exc).__name__}: {exc}")
             yield pd.DataFrame({"text": texts, "error": errors})
 
     # Marked non-deterministic so the optimizer never evaluates it twice

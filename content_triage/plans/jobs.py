@@ -40,7 +40,7 @@ from content_triage.schemas import (
 )
 from content_triage.sources.csv import read_articles_csv
 from content_triage.sources.files import image_set
-from content_triage.workspace import checkpoint_root
+from content_triage.workspace import checkpoint_root, work_dir
 from content_triage.sources.tables import (
     append_table,
     overwrite_table,
@@ -159,7 +159,7 @@ def ingest_images(listing: DataFrame, sources: DataFrame, table: str, mode: str
     readable. ``mode='append'`` adds the rows without merging.
     """
     spark = listing.sparkSession
-    incoming = image_set(listing, sources).select(*IMAGES.fieldNames())
+    incoming = image_set(listing, sources, reject_conflicts=mode == "upsert").select(*IMAGES.fieldNames())
     if mode == "append":
         append_table(incoming, table)
     elif mode == "upsert":
@@ -202,10 +202,6 @@ def extract_image_text(
     return read_table(spark, text_table, IMAGE_TEXT)
 
 
-# Up to this many names the top-n runs as one ordered take.
-MAX_ORDERED_TAKE = 1_000_000
-
-
 def refresh_image_text(spark: SparkSession, images_table: str, text_table: str, recogniser=None) -> DataFrame:
     """Bring the image text table up to date with the images table.
 
@@ -255,20 +251,18 @@ def first_images(images: DataFrame, n: int) -> DataFrame:
     """The ``n`` images with the smallest file names in binary order.
 
     Only the names go through the ordering; the bytes are joined back, so no
-    payload is sorted. For large ``n`` the names are range-partitioned and
-    only per-partition counts reach the Spark driver, so the choice stays
-    exact without funnelling ``n`` rows through one task.
+    payload is sorted. The names are range-partitioned and written once, and
+    only the number of names in each range reaches the Spark driver.
     """
-    names = images.select("filename")
-    if n <= MAX_ORDERED_TAKE:
-        chosen = names.orderBy("filename").limit(n)
-        return images.join(chosen, "filename", "left_semi")
-    return images.join(_smallest_names(names, n), "filename", "left_semi")
+    return images.join(_smallest_names(images.select("filename"), n), "filename", "left_semi")
 
 
 def _smallest_names(names: DataFrame, n: int) -> DataFrame:
     spark = names.sparkSession
-    ranged = names.repartitionByRange("filename").withColumn("part", F.spark_partition_id())
+    # Written, because the ranges would be drawn anew for each job.
+    path = work_dir(spark, "names")
+    names.repartitionByRange("filename").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.schema("filename string, part int").parquet(path)
     sizes = sorted((r.part, r.rows) for r in ranged.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).collect())
     whole, needed, boundary = [], n, None
     for part, rows in sizes:

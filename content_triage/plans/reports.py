@@ -69,6 +69,10 @@ def register_views(text_results: DataFrame, image_results: DataFrame) -> DataFra
     return items
 
 
+# Benign items are only counted as rows, so their names needn't be told apart.
+FLAGGED_ITEM = f"CASE WHEN category != '{BENIGN}' THEN item END"
+
+
 def _ratio(items: DataFrame, distinct_items) -> DataFrame:
     per_category = items.groupBy("source", "category").agg(
         F.count(F.lit(1)).alias("rows"), distinct_items.alias("category_count")
@@ -95,12 +99,12 @@ def category_ratio(items: DataFrame) -> DataFrame:
     distinct-item count; the benign total is then a window over that small
     aggregate, so no second pass over the items is needed.
     """
-    return _ratio(items, F.count_distinct("item"))
+    return _ratio(items, F.count_distinct(F.expr(FLAGGED_ITEM)))
 
 
 def category_ratio_approx(items: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
     """:func:`category_ratio` with HyperLogLog++ distinct counts (fixed memory per group)."""
-    return _ratio(items, F.approx_count_distinct("item", rsd))
+    return _ratio(items, F.approx_count_distinct(F.expr(FLAGGED_ITEM), rsd))
 
 
 def daily_counts(items: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def eligible_files(listing: DataFrame, sources: DataFrame) -> DataFrame:
     return named.join(folders, "parent").drop("parent")
 
 
-def image_set(listing: DataFrame, sources: DataFrame) -> DataFrame:
+def image_set(listing: DataFrame, sources: DataFrame, reject_conflicts: bool = False) -> DataFrame:
     """One row per file name: filename, imagebytes, folder, modified, digest.
 
     The winner of a name is the file of the lowest-ranked folder; among rows
@@ -101,6 +101,9 @@ def image_set(listing: DataFrame, sources: DataFrame) -> DataFrame:
     hash, so the choice is repeatable). Exact repeats collapse naturally.
     Chosen with ``min_by`` so that a name held by many rows is reduced
     map-side instead of being gathered in one task.
+
+    With ``reject_conflicts`` the job fails if two files of equal rank and time
+    hold different bytes for one name, since neither is the right one.
     """
     files = eligible_files(listing, sources)
     order = F.struct(
@@ -110,6 +113,14 @@ def image_set(listing: DataFrame, sources: DataFrame) -> DataFrame:
         F.xxhash64("imagebytes").alias("content"),
     )
     winner = F.struct("imagebytes", "folder", "modified", F.xxhash64("imagebytes").alias("digest"))
+    if reject_conflicts:
+        # The same choice twice, but for the last resort, the content: if the two
+        # differ, nothing but the content decided.
+        least, most = (F.struct("rank", (-F.unix_micros("modified")).alias("newest"), x.alias("content")) for x in (F.xxhash64("imagebytes"), F.bitwise_not(F.xxhash64("imagebytes"))))
+        chosen = files.groupBy("filename").agg(F.min_by(winner, least).alias("w"), F.min_by(F.xxhash64("imagebytes"), most).alias("other"))
+        problem = F.raise_error(F.concat(F.lit("different files for the name "), "filename")).cast("binary")
+        imagebytes = F.when(F.col("w.digest") != F.col("other"), problem).otherwise(F.col("w.imagebytes"))
+        return chosen.select("filename", imagebytes.alias("imagebytes"), "w.folder", "w.modified", "w.digest")
     return (
         files.groupBy("filename")
         .agg(F.min_by(winner, order).alias("w"))

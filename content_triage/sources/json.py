@@ -14,8 +14,8 @@ from content_triage.schemas import TAXONOMY_DOCUMENT
 
 
 def read_taxonomy_file(spark: SparkSession, path: str) -> DataFrame:
-    """One row per JSON file at ``path``, parsed with the declared schema."""
-    return spark.read.schema(TAXONOMY_DOCUMENT).option("multiLine", "true").json(path)
+    """The JSON file at ``path`` as the only version of a taxonomy: (version, document)."""
+    return spark.read.text(path, wholetext=True).select(F.lit(1).cast("long").alias("version"), F.col("value").alias("document"))
 
 
 def parse_taxonomy(document: Column) -> Column:

@@ -64,7 +64,7 @@ def ingest_images_stream(
             jobs.ingest_images(batch, watched, table)
             if ranked is None or results_table is None:
                 return
-            text = extract_text(incoming).persist()
+            text = extract_text(incoming, recogniser).persist()
             try:
                 labelled = jobs.label_images(text, ranked)
                 failed = jobs.image_errors(text)

@@ -82,7 +82,7 @@ def test_article_dates(spark, value, day):
 @pytest.mark.parametrize(
     "part,whole,label",
     [(2, 3, "66.67%"), (3, 2, "150.0%"), (1, 8, "12.5%"), (2, 120, "1.67%"), (201, 20000, "1.01%"),
-     (1, 0, None), (5, None, None), (10_000_000, 1, "1000000000.0%"), (1, 3, "33.33%"), (0, 4, "0.0%")],
+     (1, 0, None), (5, None, None), (10_000_000, 1, "1000000000.0%"), (1, 3, "33.33%"), (0, 4, "0.0%"), (100, 2_000_001, "0.0%")],
 )
 def test_percent_label(spark, part, whole, label):
     df = spark.createDataFrame([(part, whole)], "a long, b long")

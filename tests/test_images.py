@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from content_triage.functions.png import PngError, make_png, read_png
 from content_triage.operators import ocr
@@ -98,10 +99,9 @@ def test_resume_labels_only_unfinished_images(spark, tmp_path):
     assert again.count() == 3
 
 
-def test_large_top_n_is_exact(spark, monkeypatch):
+def test_top_n_is_exact(spark):
     names = [f"{c}{i:03d}.png" for c in "bac" for i in range(40)]
     images = spark.createDataFrame([(n, b"x") for n in names], "filename string, imagebytes binary").repartition(5)
-    monkeypatch.setattr(jobs, "MAX_ORDERED_TAKE", 10)
     for n in (1, 37, 80, 119, 120, 500):
         got = sorted(r.filename for r in jobs.first_images(images, n).collect())
         assert got == sorted(names)[:n]
@@ -131,7 +131,7 @@ class TaggingRecogniser:
 
     def __call__(self):
         tag = self.tag
-        return lambda png, data: f"{tag}:{png.text.get('ocr', '')}"
+        return lambda data: f"{tag}:{read_png(data).text.get('ocr', '')}"
 
 
 def test_refresh_reads_only_new_or_changed_images(spark, tmp_path):
@@ -157,3 +157,19 @@ def test_text_results_relabel_only_when_rules_change(spark, tmp_path):
     assert sorted((r.title, r.category) for r in same.collect()) == [("a loser", "Abuse"), ("calm", "Unknown")]
     changed = jobs.refresh_text_results(spark, table, [(1, "calm", "Quiet")], results)
     assert sorted((r.title, r.category) for r in changed.collect()) == [("a loser", "Unknown"), ("calm", "Quiet")]
+
+
+def test_top_n_of_many_names_is_exact(spark):
+    images = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("filename"), F.lit(b"x").alias("imagebytes")).repartition(16)
+    names = sorted(r.filename for r in images.select("filename").collect())
+    for n in (77_777, 150_000):
+        assert sorted(r.filename for r in jobs.first_images(images, n).select("filename").collect()) == names[:n]
+
+
+def test_recognisers_get_images_of_any_format(spark):
+    class Lengths:
+        def __call__(self):
+            return lambda data: f"{len(data)} bytes"
+
+    images = spark.createDataFrame([("a.jpeg", b"\xff\xd8\xff"), ("b.tiff", b"II*\x00")], "filename string, imagebytes binary")
+    assert {r.filename: r.text for r in ocr.extract_text(images, Lengths()).collect()} == {"a.jpeg": "3 bytes", "b.tiff": "4 bytes"}

@@ -75,3 +75,7 @@ def test_ingest_images_upsert_fails_without_touching_target(spark, tmp_tables):
     ingest_images(listing, sources, table)
     before = read_table(spark, table).count()
     assert table_exists(spark, table) and before == 2
+    clash = spark.createDataFrame([("file:/in/a.png", 1, b"p"), ("file:/in/a.png", 1, b"q")], "path string, length long, imagebytes binary")
+    with pytest.raises(Exception, match="different files for the name a.png"):
+        ingest_images(clash.withColumn("modified", F.lit("2020-01-01").cast("timestamp")), sources, table)
+    assert {bytes(r.imagebytes) for r in read_table(spark, table).collect()} == {b"x", b"y"}

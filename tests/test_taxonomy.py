@@ -54,3 +54,14 @@ def test_unreachable_rules_match_brute_force(spark):
     rules = spark.createDataFrame(ranked, "priority int, keyword string, category string")
     got = sorted(tuple(r) for r in taxonomy.unreachable_rules(rules).collect())
     assert got == brute_force_unreachable(ranked)
+
+
+def test_taxonomy_from_a_json_file(spark, tmp_path):
+    from content_triage.operators.taxonomy import rules_of_current
+    from content_triage.sources.json import read_taxonomy_file
+
+    document = '{\n "threat_categories": [\n  {"category": "Fraud",\n   "keywords": ["scam", "phish"]}\n ]\n}'
+    (tmp_path / "taxonomy.json").write_text(document)
+    table = spark.createDataFrame([(1, document)], "version long, document string")
+    rules = lambda taxonomy: sorted(map(tuple, rules_of_current(taxonomy)[1].collect()))
+    assert rules(read_taxonomy_file(spark, str(tmp_path / "taxonomy.json"))) == rules(table) != []
