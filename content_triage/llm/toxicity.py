@@ -55,7 +55,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, m
     usual = np.where(others[at] == names, other_counts[at], 0) / len(unlabelled)
     share = counts / len(toxic)
     # How far a feature's share among toxic texts lies above its share among all.
-    surplus = (share - usual) / np.sqrt((usual + 1 / len(toxic)) / len(toxic))
+    surplus = (share - usual) / np.sqrt((usual + 1 / len(unlabelled)) / len(toxic))
     telling = np.flatnonzero((counts > 2) & (surplus > 4))
     known = np.sort(names[telling[np.argsort(-surplus[telling], kind="stable")[:most_features]]])
     if not len(known):
