@@ -24,19 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from content_triage.operators.broadcast import collect_small
 from content_triage.schemas import BENIGN
 
-# Rules are inlined into the plan; beyond this many use the automaton.
-MAX_EXPRESSION_RULES = 2_000
-# Hit counts use one conditional count per rule up to this many rules, and
-# a grouped count over the exploded matches beyond it.
-MAX_COUNT_COLUMNS = 500
-MAX_BROADCAST_RULES = 200_000
 
-
-def rule_list(rules: DataFrame, max_rules: int = MAX_BROADCAST_RULES) -> list[tuple[int, str, str]]:
-    rows = collect_small(rules.select("priority", "keyword", "category"), max_rules, "rule table")
+def rule_list(rules: DataFrame) -> list[tuple[int, str, str]]:
+    """The ranked rules of one taxonomy document, for a matcher."""
+    rows = rules.select("priority", "keyword", "category").collect()
     out = sorted((int(r.priority), r.keyword, r.category) for r in rows)
     for _, keyword, _ in out:
         if keyword is None or keyword.strip(" ") == "":
@@ -64,8 +57,6 @@ def classify(
 ) -> DataFrame:
     """``df`` with an ``output`` column holding the category of ``text_col``."""
     ranked = rules if isinstance(rules, list) else rule_list(rules)
-    if method == "expression" and len(ranked) > MAX_EXPRESSION_RULES:
-        method = "automaton"
     if method == "expression":
         lowered = "__lowered_text"
         return df.withColumn(lowered, F.lower(F.col(text_col))).withColumn(
@@ -142,22 +133,6 @@ def keyword_matches(
 
 
 def keyword_hits(df: DataFrame, text_col: str, ranked: list[tuple[int, str, str]], output: str) -> DataFrame:
-    """(priority, output): how many rows contain each rule's keyword.
-
-    One aggregation with a conditional count per rule (partial counts are
-    combined map-side), then turned into one row per rule.
-    """
-    spark = df.sparkSession
-    if not ranked:
-        return spark.createDataFrame([], f"priority int, {output} long")
-    if len(ranked) > MAX_COUNT_COLUMNS:
-        matches = keyword_matches(df.select(text_col), text_col, ranked)
-        return matches.groupBy("priority").agg(F.count(F.lit(1)).alias(output))
-    lowered = F.lower(F.col(text_col))
-    counts = df.agg(
-        *[F.count_if(lowered.contains(F.lit(k))).alias(f"h{p}") for p, k, _ in ranked]
-    )
-    pairs = F.array(
-        *[F.struct(F.lit(p).cast("int").alias("priority"), F.col(f"h{p}").alias(output)) for p, _, _ in ranked]
-    )
-    return counts.select(F.explode(pairs).alias("x")).select("x.priority", F.col(f"x.{output}"))
+    """(priority, output): how many rows contain the keyword of each rule that occurs."""
+    matches = keyword_matches(df.select(text_col), text_col, ranked)
+    return matches.groupBy("priority").agg(F.count(F.lit(1)).alias(output))

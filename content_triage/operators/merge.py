@@ -44,6 +44,26 @@ def check_unique_source(source: DataFrame, key: str, value_cols: Sequence[str])
     return source.dropDuplicates([key])
 
 
+def reconcile(delivery: DataFrame, stored: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """What storing ``delivery`` would mean: (key, copies, status, corrects).
+
+    A row is a ``repeat`` if its key is stored, a ``correction`` if stored rows have
+    its ``identity`` columns (``corrects`` counts them), and else ``new``. NULLs equal each
+    other, but a row whose first identity column is NULL or blank has no identity.
+    """
+    first, *others = identity
+    rows = delivery.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct(*identity)).alias("own")).select(key, "copies", "own.*")
+    known = stored.select(key).distinct().withColumn("known", F.lit(True))
+    alike = stored.where(F.trim(first) != "").groupBy(*identity).agg(F.count("*").alias("alike"))
+    alike = alike.select("alike", *[F.col(c).alias(f"stored_{c}") for c in identity])
+    same = F.col(first) == F.col(f"stored_{first}")
+    for c in others:
+        same = same & F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+    status = F.when(F.col("known"), "repeat").when(F.col("alike") > 0, "correction").otherwise("new")
+    found = rows.join(known, key, "left").join(alike, same, "left").withColumn("status", status)
+    return found.select(key, "copies", "status", F.when(F.col("status") == "correction", F.col("alike")).otherwise(0).alias("corrects"))
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """Rows of target and source by key; a key in the source takes the source's values.
 

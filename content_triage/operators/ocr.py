@@ -65,6 +65,9 @@ class TesseractRecogniser:
         return recognise
 
 
+#: Starts the errors that may pass, unlike those of damaged files.
+RECOGNISER_FAILED = "recogniser failed"
+
 TEXT_RESULT = StructType([StructField("text", StringType()), StructField("error", StringType())])
 
 METADATA = StructType(
@@ -92,7 +95,7 @@ def _read_text_udf(factory):
                     errors.append(f"unreadable image: {exc}")
                 except Exception as exc:
                     texts.append(None)
-                    errors.append(f"recogniser failed: {type(exc).__name__}: {exc}")
+                    errors.append(f"{RECOGNISER_FAILED}: {type(exc).__name__}: {exc}")
             yield pd.DataFrame({"text": texts, "error": errors})
 
     # Marked non-deterministic so the optimizer never evaluates it twice

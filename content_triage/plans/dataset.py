@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from content_triage.operators import classify as classifying
-from content_triage.operators import dedupe, ocr, taxonomy
+from content_triage.operators import dedupe, excerpts, merge, ocr, taxonomy
 from content_triage.operators.classify import rule_list
 from content_triage.plans import jobs, reports
 from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
@@ -215,6 +215,14 @@ def ingest_text_by_slug(spark: SparkSession, root: str) -> DataFrame:
     return _stored_articles(d, partition_key="slug")
 
 
+def reconcile_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each article of ``article_updates`` repeats or corrects a stored one,
+    or is new. Nothing is stored."""
+    d = Deliveries(spark, root)
+    delivery = dedupe.with_fingerprint(d.article_updates())
+    return merge.reconcile(delivery, _first_delivery_rows(d), "row_hash", ["title", "subject", "date"])
+
+
 def describe_partitions(spark: SparkSession, root: str) -> DataFrame:
     """The partition columns of the stored article table."""
     from content_triage.sources.tables import partition_columns
@@ -374,5 +382,22 @@ def daily_counts_by_date(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_counts_by_date(labelled_items(spark, root))
 
 
+def category_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_trend(labelled_items(spark, root))
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Every flagged article and image (source, item_id, category, keyword, excerpt),
+    with the keyword that decided and the passage around it."""
+    d = Deliveries(spark, root)
+    ranked = _rules(d)
+    readable = _image_text(d).where(F.col("error").isNull())
+    parts = [
+        excerpts.flagged_passages(items, text, ranked).select(F.lit(source).alias("source"), F.col(key).alias("item_id"), "category", "keyword", "excerpt")
+        for source, items, text, key in (("Text", _first_delivery_rows(d).select("title", "row_hash"), "title", "row_hash"), ("Images", readable, "text", "filename"))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def latest_per_category_by_time(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_per_category_by_time(labelled_items(spark, root))

@@ -25,7 +25,7 @@ from content_triage.functions.fingerprint import hash_partition_key, slug_partit
 from content_triage.operators.classify import classify, rule_list
 from content_triage.operators.dedupe import dedupe_by_key, with_fingerprint
 from content_triage.operators.merge import check_unique_source, new_rows, upsert
-from content_triage.operators.ocr import extract_text
+from content_triage.operators.ocr import RECOGNISER_FAILED, extract_text
 from content_triage.operators.taxonomy import rules_of_current
 from content_triage.plans import reports
 from content_triage.schemas import (
@@ -206,14 +206,16 @@ def refresh_image_text(spark: SparkSession, images_table: str, text_table: str,
     """Bring the image text table up to date with the images table.
 
     Only images that are new, or whose bytes changed (another digest), are
-    read; the text of unchanged images is kept, and the text of replaced or
-    removed images is dropped. The table is rewritten as one snapshot.
+    read, and so are those that the recogniser failed on before; the text of other
+    unchanged images is kept, and the text of replaced or removed images is
+    dropped. The table is rewritten as one snapshot.
     """
     if not table_exists(spark, text_table):
         return extract_image_text(spark, images_table, text_table, recogniser)
     images = read_table(spark, images_table, IMAGES)
     current = images.select("filename", "digest", "modified")
-    stored = read_table(spark, text_table, IMAGE_TEXT)
+    failed = F.coalesce(F.col("error").startswith(RECOGNISER_FAILED), F.lit(False))
+    stored = read_table(spark, text_table, IMAGE_TEXT).where(~failed)
     kept = stored.drop("modified").join(current, ["filename", "digest"])
     todo = images.join(stored.select("filename", "digest"), ["filename", "digest"], "left_anti")
     fresh = extract_text(todo, recogniser)
@@ -242,6 +244,8 @@ def refresh_text_results(
         unlabelled = new_rows(articles, read_table(spark, results_table, TEXT_RESULTS), "row_hash")
         append_table(label_articles(unlabelled, ranked), results_table)
         return read_table(spark, results_table, TEXT_RESULTS)
+    # No taxonomy has a blank keyword: a run that stops here is done again.
+    overwrite_table(spark.createDataFrame([(0, "", "")], RULES), rules_used)
     results = enrich_text(spark, articles_table, ranked, results_table)
     overwrite_table(spark.createDataFrame(ranked, RULES), rules_used)
     return results

@@ -139,6 +139,18 @@ def daily_counts_by_date(items: DataFrame) -> DataFrame:
     )
 
 
+def category_trend(items: DataFrame, days: int = 28) -> DataFrame:
+    """Flagged items of each day beside their average over the ``days`` before.
+
+    (source, category, day, num_count, baseline, ratio). Days without items count
+    as 0 in the average; ``ratio`` is NULL when the average is 0.
+    """
+    counts = daily_counts_by_date(items.where(F.col("category") != BENIGN).where(F.col("time").isNotNull()))
+    before = Window.partitionBy("source", "category").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    baseline = F.coalesce(F.sum("num_count").over(before), F.lit(0)) / F.lit(float(days))
+    return counts.withColumn("baseline", baseline).withColumn("ratio", F.when(F.col("baseline") > 0, F.col("num_count") / F.col("baseline")))
+
+
 def latest_per_category_by_time(items: DataFrame) -> DataFrame:
     """Per source and category, the item with the latest time (ties: greatest item)."""
     latest = F.max(

@@ -17,7 +17,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from content_triage.operators.broadcast import broadcast_if_small
 
 
 # The fixed schema of Spark's binaryFile source (streams must state it).
@@ -69,13 +68,10 @@ def parent_folder(path):
 def eligible_files(listing: DataFrame, sources: DataFrame) -> DataFrame:
     """Listing rows that sit directly inside a watched folder and pass the name
     rules, with ``filename``, ``folder`` and ``rank`` attached."""
-    folders = broadcast_if_small(
-        sources.select(
-            F.regexp_replace(F.col("location"), "/+$", "").alias("parent"),
-            F.col("folder"),
-            F.col("rank").cast("int").alias("rank"),
-        ),
-        max_rows=100_000,
+    folders = sources.select(
+        F.regexp_replace(F.col("location"), "/+$", "").alias("parent"),
+        F.col("folder"),
+        F.col("rank").cast("int").alias("rank"),
     )
     named = listing.select(
         "path",

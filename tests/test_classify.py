@@ -106,14 +106,17 @@ def test_expression_plan_stays_in_the_jvm(spark, rules):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_hit_counts_agree_for_small_and_large_rule_sets(spark, rules, monkeypatch):
+def test_hit_counts(spark, rules):
     from content_triage.operators import classify as classifying
 
     texts = ["anea thanea", "A LOSER", None, "of the of the", "ré ré", ""]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     expected = {p: sum(1 for t in texts if t is not None and k in t.lower()) for p, k, _ in rules}
-    wide = {r.priority: r.hits for r in classifying.keyword_hits(df, "t", rules, "hits").collect()}
-    monkeypatch.setattr(classifying, "MAX_COUNT_COLUMNS", 2)
-    grouped = {r.priority: r.hits for r in classifying.keyword_hits(df, "t", rules, "hits").collect()}
-    assert wide == expected
-    assert {p: grouped.get(p, 0) for p in expected} == expected
+    found = {r.priority: r.hits for r in classifying.keyword_hits(df, "t", rules, "hits").collect()}
+    assert {p: found.get(p, 0) for p in expected} == expected
+
+
+def test_many_rules_keep_the_chosen_method(spark):
+    rules = [(n, f"word{n}x", f"c{n}") for n in range(3000)]
+    df = spark.createDataFrame([("a word2999x",), ("word1x word7x",), ("none",)], "t string")
+    assert [r.category for r in classify(df, "t", rules, "join").orderBy("t").collect()] == ["c2999", "Unknown", "c1"]

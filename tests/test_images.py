@@ -147,6 +147,22 @@ def test_refresh_reads_only_new_or_changed_images(spark, tmp_path):
     assert {r.filename: r.text for r in out.collect()} == {"p.png": "r1:one", "q.png": "r2:new", "s.png": "r2:three"}
 
 
+def test_refresh_retries_images_that_the_recogniser_failed_on(spark, tmp_path):
+    def failing():
+        def recognise(data):
+            raise TimeoutError("busy")
+
+        return recognise
+
+    table, text = str(tmp_path / "images"), str(tmp_path / "text")
+    sources = spark.createDataFrame([("a", "file:/in/a", 1, "scan")], SOURCES)
+    listing = [listing_row("file:/in/a/x.png", make_png(1, 1, {"ocr": "read"})), listing_row("file:/in/a/bad.png", b"broken")]
+    jobs.ingest_images(spark.createDataFrame(listing, LISTING), sources, table)
+    assert jobs.refresh_image_text(spark, table, text, failing).where("error like 'recogniser failed: TimeoutError%'").count() == 2
+    out = {r.filename: (r.text, r.error is None) for r in jobs.refresh_image_text(spark, table, text).collect()}
+    assert out == {"x.png": ("read", True), "bad.png": (None, False)}
+
+
 def test_text_results_relabel_only_when_rules_change(spark, tmp_path):
     schema = "title string, text string, subject string, date string"
     table, results = str(tmp_path / "articles"), str(tmp_path / "results")
