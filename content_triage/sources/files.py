@@ -67,7 +67,7 @@ def parent_folder(path):
 
 def eligible_files(listing: DataFrame, sources: DataFrame) -> DataFrame:
     """Listing rows that sit directly inside a watched folder and pass the name
-    rules, with ``filename``, ``folder`` and ``rank`` attached."""
+    rules, with ``filename``, ``folder`` and ``rank`` attached. A ``delivery`` column is kept."""
     folders = sources.select(
         F.regexp_replace(F.col("location"), "/+$", "").alias("parent"),
         F.col("folder"),
@@ -80,6 +80,7 @@ def eligible_files(listing: DataFrame, sources: DataFrame) -> DataFrame:
         "imagebytes",
         base_name(F.col("path")).alias("filename"),
         parent_folder(F.col("path")).alias("parent"),
+        *[c for c in listing.columns if c == "delivery"],
     ).where(
         (F.col("length") > 0)
         & (F.col("filename") != "")
