@@ -1,9 +1,13 @@
 """Groups of linked items, found without listing every pair of a group.
 
-Candidates share a bucket. In each bucket all members are first held against
-one central member; most of a group of copies joins there. Then only members
-that lie in different groups are compared, so no link between groups is lost
-and the pairs within large groups are never made.
+Items are sets, and candidates share a bucket. Each item is first held against
+one central item of its buckets; most of a group of copies joins there. Then
+only items that lie in different groups are compared, so no link between groups
+is lost and the pairs within large groups are never made.
+
+Many items may be almost similar to one central item. What two of them share is
+then known but for the elements that the central item lacks, so only pairs that
+share enough of those are compared.
 """
 
 from __future__ import annotations
@@ -44,38 +48,92 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def is_link(percent: int) -> str:
+    """Whether the Jaccard similarity of two compared sets is ``percent`` or more."""
+    return f"100 * both >= {percent} * (a_size + b_size - both)"
+
+
+def needed(percent: int) -> str:
+    """How many elements that their hub lacks x and y must share to be similar. Of the
+    hub's own elements they share at most those left to the one that lacks more."""
+    union = "x_hub_size - least(x_lacks, y_lacks) + x_adds + y_adds"
+    return f"ceil(({percent} * ({union}) - 100 * (x_hub_size - greatest(x_lacks, y_lacks))) / {100 + percent}.0)"
+
+
+def _nearest(shared: DataFrame) -> DataFrame:
+    """(item, hub) for items that meet a central item which meets more items than they do.
+
+    Each item points to the most popular central item of those that it meets in at
+    least half as many buckets as any other. Following that a few times leads a
+    large group to the same hub.
+    """
+    met = shared.where("item != central").groupBy("item", "central").agg(F.count("*").alias("n"))
+    met = stored(met, "met")
+    popular = met.groupBy("central").agg(F.sum("n").alias("meets"))
+    most = met.groupBy("item").agg(F.max("n").alias("most"))
+    close = met.join(most, "item").where("2 * n >= most").join(popular, "central").select("item", "central", "meets")
+    itself = popular.select(F.col("central").alias("item"), "central", "meets")
+    first = stored(close.union(itself).groupBy("item").agg(F.max_by("central", F.struct("meets", "central")).alias("hub")).where("item != hub"), "hubs")
+    onward = first.toDF("hub", "next")
+    hubs = first
+    for _ in range(4):
+        hubs = hubs.join(onward, "hub", "left").select("item", F.coalesce("next", "hub").alias("hub"))
+    return hubs
+
+
+def _between_groups(rows: DataFrame, by: list[str], condition: str) -> DataFrame:
+    """Each two ``rows`` of different groups that are equal in ``by``, as a < b, with all
+    columns of both. Of two groups, at most one is the central item's."""
+    x, y = (rows.select(*by, *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in by]) for side in "xy")
+    met = x.where("x_own != x_core").join(y, by).where(f"x_own != y_own and (y_own = y_core or x_item < y_item) and {condition}")
+    return met.withColumns({"a": F.least("x_item", "y_item"), "b": F.greatest("x_item", "y_item")})
+
+
 def link_buckets(
     members: DataFrame,
-    linked: Callable[[DataFrame], DataFrame],
-    enough: Callable[[DataFrame], DataFrame] = lambda meetings: meetings.select("a", "b").distinct(),
+    compared: Callable[[DataFrame], DataFrame],
+    percent: int,
+    enough: Callable[[DataFrame], DataFrame],
     possible: str = "true",
 ) -> DataFrame:
     """(item, component) of the items that are linked with another one.
 
     ``members`` (bucket, item, rank) lists the buckets of each item, all three as
-    long; an item of the smallest rank is central to its bucket. ``linked``
-    returns those of the pairs (a, b) that are links. ``possible`` is a condition
-    on the ranks ``x_rank`` and ``y_rank`` of two items that meet. ``enough`` turns the
-    meetings of pairs (a, b, a_rank, b_rank), one for each bucket that a pair
-    shares, into the pairs worth a look.
+    long; an item of the smallest rank is central to its bucket. ``compared``
+    takes pairs (a, b) and returns (a, b, both, a_size, b_size, rest): the sizes of
+    the sets and of what they share, and the elements of a that b lacks, as an
+    array of long. ``possible`` is a condition on the ranks ``x_rank`` and ``y_rank`` of
+    two items that meet. ``enough`` turns the meetings of pairs (a, b, x_rank,
+    y_rank), one for each bucket that a pair shares, into the pairs worth a look.
     """
     met = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = stored(members.join(met, "bucket").distinct(), "shared")
     central = shared.groupBy("bucket").agg(F.min_by("item", "rank").alias("central"), F.min("item").alias("least"), F.max("item").alias("most"))
     shared = stored(shared.join(central.where("least != most").select("bucket", "central"), "bucket"), "shared")
-    nearest = shared.where("item != central").groupBy("item", "central").agg(F.count("*").alias("n")).groupBy("item").agg(F.max_by("central", "n").alias("central"))
-    first = stored(linked(nearest.select(F.col("item").alias("a"), F.col("central").alias("b"))).select("a", "b"), "found")
-    groups = connected(first)
+    looked = stored(compared(_nearest(shared).toDF("a", "b")), "compared")
+    first = looked.where(is_link(percent)).select("a", "b")
+    groups = stored(connected(first), "groups")
+
+    # What each item lacks of its hub and adds to it. A hub is its own.
+    near = looked.where("2 * both >= greatest(a_size, b_size)").dropDuplicates(["a"])
+    near = near.selectExpr("a as item", "b as hub", "b_size as hub_size", "b_size - both as lacks", "a_size - both as adds", "rest")
+    hubs = near.selectExpr("hub as item", "hub", "hub_size", "0L as lacks", "0L as adds", "cast(array() as array<bigint>) as rest").dropDuplicates(["item"])
+    near = stored(near.join(hubs, "item", "left_anti").union(hubs), "near")
+
     own = groups.select("item", F.col("component").alias("own"))
     core = groups.select(F.col("item").alias("central"), F.col("component").alias("core"))
-    placed = shared.join(own, "item", "left").join(core, "central", "left")
-    placed = stored(placed.select("bucket", "item", "rank", F.coalesce("own", "item").alias("own"), F.coalesce("core", "central").alias("core")), "placed")
-    # Of two groups that meet in a bucket, at most one is the central member's.
-    outer = placed.where("own != core").select("bucket", F.col("item").alias("x"), F.col("rank").alias("x_rank"), F.col("own").alias("x_own"))
-    inner = placed.select("bucket", F.col("item").alias("y"), F.col("rank").alias("y_rank"), F.col("own").alias("y_own"), (F.col("own") == F.col("core")).alias("y_central"))
-    meetings = outer.join(inner, "bucket").where(f"x_own != y_own and (y_central or x < y) and {possible}")
-    first_x = F.col("x") < F.col("y")
-    pairs = meetings.select(
-        *[F.when(first_x, F.col(x)).otherwise(F.col(y)).alias(name) for name, x, y in (("a", "x", "y"), ("b", "y", "x"), ("a_rank", "x_rank", "y_rank"), ("b_rank", "y_rank", "x_rank"))]
-    )
-    return connected(first.union(linked(enough(pairs)).select("a", "b")))
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        placed = rows.join(own, "item", "left").join(core, "central", "left")
+        return placed.withColumns({"own": F.coalesce("own", "item"), "core": F.coalesce("core", "central")}).drop("central")
+
+    placed = stored(grouped(shared).join(near.drop("rest"), "item", "left"), "placed")
+    apart = f"{possible} and not coalesce(x_hub = y_hub and {needed(percent)} > 0, false)"
+    pairs = enough(_between_groups(placed, ["bucket"], apart).select("a", "b", "x_rank", "y_rank"))
+
+    added = stored(grouped(near.withColumn("central", F.col("hub"))).withColumn("rest", F.explode("rest")), "added")
+    fits = f"{needed(percent)} between 1 and least(x_adds, y_adds)"
+    alike = _between_groups(added, ["hub", "rest"], fits)
+    alike = alike.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.expr(needed(percent))).alias("needed")).where("n >= needed").select("a", "b")
+    last = compared(pairs.union(alike).distinct()).where(is_link(percent)).select("a", "b")
+    return connected(first.union(last))

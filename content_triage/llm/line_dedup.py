@@ -46,14 +46,15 @@ def signatures(lines: DataFrame, characters: int) -> DataFrame:
     return shingles(lines.select("item", "line"), characters).groupBy("item").agg(F.count(F.when(F.col("at") == 1, 1)).alias("n"), *least)
 
 
-def similar(pairs: DataFrame, characters: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b, a_line, b_line) whose sets of shingles are similar."""
+def compare(pairs: DataFrame, characters: int) -> DataFrame:
+    """Sizes of the shingle sets of the pairs (a, b, a_line, b_line) and of what they
+    share, and the shingles of a that b lacks."""
     # All rows of a pair are in one partition, so its shingles aren't shuffled.
     near = pairs.repartition("a", "b")
     sides = near.select("a", "b", F.explode(F.array(F.struct(F.lit(1).alias("side"), F.col("a_line").alias("line")), F.struct(F.lit(2).alias("side"), F.col("b_line").alias("line")))).alias("s")).select("a", "b", "s.side", "s.line")
     sets = shingles(sides, characters).groupBy("a", "b", "h").agg(F.bit_or("side").alias("sides"))
-    both = sets.groupBy("a", "b").agg(F.count("*").alias("either"), F.count_if(F.col("sides") == 3).alias("both"))
-    return both.where(100 * F.col("both") >= percent * F.col("either")).select("a", "b")
+    sizes = [F.count_if(F.col("sides") == 3).alias("both"), F.count_if(F.col("sides") != 2).alias("a_size"), F.count_if(F.col("sides") != 1).alias("b_size")]
+    return sets.groupBy("a", "b").agg(*sizes, F.collect_list(F.when(F.col("sides") == 1, F.col("h"))).alias("rest"))
 
 
 def repeated_lines(documents: DataFrame, characters: int = 8, percent: int = 80) -> DataFrame:
@@ -63,17 +64,17 @@ def repeated_lines(documents: DataFrame, characters: int = 8, percent: int = 80)
     bands = F.array(*[F.xxhash64(F.lit(n), *[f"m{h}" for h in band]) for n, band in enumerate(BANDS)])
     members = marked.select(F.explode(bands).alias("bucket"), "item", (-F.col("n")).alias("rank"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         asked = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
         texts = stored(lines.select("item", "line").join(asked, "item").groupBy("item").agg(F.first("line").alias("line")), "lines")
         a, b = (texts.select(F.col("item").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
-        return similar(pairs.join(b, "b").join(a, "a"), characters, percent)
+        return compare(pairs.join(b, "b").join(a, "a"), characters)
 
     # Most pairs that still meet here are just below the limit. A pair that agrees
     # in six hashes shares two bands.
     often = lambda meetings: meetings.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    groups = link_buckets(members, linked, often)
+    groups = link_buckets(members, compared, percent, often)
     sizes = marked.select("item", "n").join(groups, "item", "left").select("item", "n", F.coalesce("component", "item").alias("component"))
     repeated = sizes.join(sizes.groupBy("component").agg(F.sum("n").alias("all")).where("all > 1").select("component"), "component").select("item", "component")
     found = stored(lines.select("doc_id", "version", "place", "item").join(repeated, "item").select("doc_id", "version", "place", "component"), "repeated")

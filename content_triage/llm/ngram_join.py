@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from content_triage.llm.components import link_buckets
 from content_triage.llm.storage import stored
-from content_triage.llm.text import WordHashes, as_bytes, hash_runs, mix, of_worker, slices
+from content_triage.llm.text import WordHashes, as_bytes, hash_runs, mix, of_worker, offsets, slices
 
 #: Counters of the sketch that estimates how common a shingle is.
 COUNTERS = 1 << 20
@@ -25,6 +25,8 @@ COUNTERS = 1 << 20
 MOST_NEEDED = 15
 BLOCK = 1 << 12
 
+COMPARED = "a long, b long, both long, a_size long, b_size long, rest array<long>"
+
 
 def shingles(text: bytes, words_in_one: int) -> np.ndarray:
     """Distinct hashes of the shingles of a text, sorted. Fewer words make one."""
@@ -133,7 +135,7 @@ def in_reach(percent: int) -> str:
 
 def enough_shared(meetings: DataFrame) -> DataFrame:
     """Pairs that share as many early shingles as both need at least."""
-    need = F.least(F.min(F.expr("a_rank & 63")), F.min(F.expr("b_rank & 63")))
+    need = F.min(F.expr("least(x_rank & 63, y_rank & 63)"))
     return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), need.alias("need")).where("shared >= need").select("a", "b")
 
 
@@ -152,33 +154,39 @@ def near_duplicates(documents: DataFrame, words_in_one: int = 5, percent: int =
     counters = add_counters(described.where("block is not null"))
     one_of_each = sets.where("size > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         asked = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(one_of_each, "item")
         texts = stored(documents.select("doc_id", "text").join(asked, "doc_id"), "texts")
         a, b = (texts.select(F.col("item").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        return pairs.join(b, "b").join(a, "a").mapInArrow(lambda batches: _similar(batches, words_in_one, percent), "a long, b long")
+        return pairs.join(b, "b").join(a, "a").mapInArrow(lambda batches: _compare(batches, words_in_one), COMPARED)
 
-    groups = link_buckets(prefixes(documents, counters, words_in_one, percent), linked, enough_shared, in_reach(percent))
+    groups = link_buckets(prefixes(documents, counters, words_in_one, percent), compared, percent, enough_shared, in_reach(percent))
     placed = sets.where("size > 0").join(groups, "item", "left").select("doc_id", "size", F.coalesce("component", "item").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.where("size = 0").select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return placed.join(smallest, "component").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id").union(alone)
 
 
-def _similar(batches: Iterator[pa.RecordBatch], words_in_one: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], words_in_one: int) -> Iterator[pa.RecordBatch]:
+    """Sizes of both sets and of what they share, and the shingles of a that b lacks."""
     for batch in slices(batches):
-        kept, known = [], (None, None)
-        for row, (a, b, a_text, b_text) in enumerate(zip(batch["a"].to_pylist(), batch["b"].to_pylist(), as_bytes(batch["a_text"]), as_bytes(batch["b_text"]), strict=True)):
+        rows, rests, known = [], [], (None, None)
+        for a, b, a_text, b_text in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), as_bytes(batch["a_text"]), as_bytes(batch["b_text"]), strict=True):
             x = shingles(a_text, words_in_one)
-            if known[0] != b:
-                known = b, shingles(b_text, words_in_one)
+            if known[0] != (b, b_text):
+                known = (b, b_text), shingles(b_text, words_in_one)
             y = known[1]
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            if _digest(x) == a and _digest(y) == b and 100 * both >= percent * (len(x) + len(y) - both):
-                kept.append(row)
-        if kept:
-            yield pa.RecordBatch.from_arrays([batch[x].take(pa.array(kept)) for x in "ab"], names=["a", "b"])
+            if _digest(x) == a and _digest(y) == b:
+                rest = np.setdiff1d(x, y, assume_unique=True)
+                both = len(x) - len(rest)
+                rows.append((a, b, both, len(x), len(y)))
+                # Only sets that share half of their shingles are described any closer.
+                rests.append(rest.view(np.int64) if 2 * both >= max(len(x), len(y)) else rest[:0].view(np.int64))
+        if rows:
+            columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
+            lists = pa.ListArray.from_arrays(pa.array(offsets([len(x) for x in rests])), pa.array(np.concatenate(rests)))
+            yield pa.RecordBatch.from_arrays([*columns, lists], names=["a", "b", "both", "a_size", "b_size", "rest"])
 
 
 def keep_one_of_each(documents: DataFrame, words_in_one: int = 5, percent: int = 80) -> DataFrame:
