@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from content_triage.operators import classify as classifying
-from content_triage.operators import dedupe, excerpts, merge, ocr, taxonomy
+from content_triage.operators import dedupe, excerpts, merge, ocr, scans, taxonomy
 from content_triage.operators.classify import rule_list
 from content_triage.plans import jobs, reports
 from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
@@ -401,3 +401,21 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_per_category_by_time(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_per_category_by_time(labelled_items(spark, root))
+
+
+def read_scans(spark: SparkSession, root: str, recogniser=scans.stored_page_texts) -> DataFrame:
+    """Store the text of every page of the scanned documents, or why a document is unreadable."""
+    table = work_dir(spark, "page_text")
+    overwrite_table(scans.read_pages(Deliveries(spark, root).table("scanned_documents"), recogniser), table)
+    return read_table(spark, table)
+
+
+def triage_scans(spark: SparkSession, root: str, recogniser=scans.stored_page_texts) -> DataFrame:
+    """Label every readable scanned document and name the page that decided; store the
+    labels, and the unreadable documents in a table of their own."""
+    ranked = _rules(Deliveries(spark, root))
+    pages = read_scans(spark, root, recogniser)
+    overwrite_table(pages.where("error is not null").select("path", "error"), work_dir(spark, "scan_errors"))
+    table = work_dir(spark, "scan_labels")
+    overwrite_table(scans.label_documents(pages, ranked), table)
+    return read_table(spark, table)
