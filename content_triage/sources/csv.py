@@ -3,7 +3,8 @@
 The dialect: a header line, fields quoted with ``"`` and inner quotes doubled,
 quoted fields may span lines, an empty *unquoted* field is NULL and ``""`` is
 the empty string. Columns are taken by position with a declared schema, so
-the header's spelling does not matter.
+the header's spelling does not matter. A record with too many or too few fields
+fails the job that reads it, unless the caller passes another ``mode``.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def read_csv(
         "escape": '"',
         "nullValue": _UNQUOTED_EMPTY,
         "enforceSchema": "true",
-        "mode": "PERMISSIVE",
+        "mode": "FAILFAST",
     }
     settings.update({k: str(v) for k, v in options.items()})
     return spark.read.schema(schema).options(**settings).csv(path)
@@ -53,6 +54,7 @@ def read_articles_stream(spark: SparkSession, path: str, **options: str) -> Data
         "escape": '"',
         "nullValue": _UNQUOTED_EMPTY,
         "enforceSchema": "true",
+        "mode": "FAILFAST",
     }
     settings.update({k: str(v) for k, v in options.items()})
     return spark.readStream.schema(ARTICLES).options(**settings).csv(path)

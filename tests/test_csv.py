@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from content_triage.plans import jobs
 from content_triage.sources.csv import read_articles_csv
 
@@ -25,3 +27,11 @@ def test_ingest_from_csv_reports_repeats(spark, tmp_path):
     path.write_text('"title","text","subject","date"\n"a","b","c","d"\n"a","b","c","d"\n"e",,"c","d"\n', encoding="utf-8")
     report = jobs.ingest_text(spark, str(path), str(tmp_path / "table"))
     assert (report.input_rows, report.repeats_removed, report.inserted) == (3, 1, 2)
+
+
+@pytest.mark.parametrize("record", ['"a","b","c"', '"a","b","c","d","e"'])
+def test_records_of_another_length_fail_the_job(spark, tmp_path, record):
+    path = tmp_path / "d.csv"
+    path.write_text(f'"title","text","subject","date"\n"a","b","c","d"\n{record}\n', encoding="utf-8")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_articles_csv(spark, str(path)).collect()
