@@ -1,12 +1,12 @@
 """Groups of linked items, found without listing every pair of a group.
 
-Items are sets, and candidates share a bucket. Each item is first held against
-one central item of its buckets; most of a group of copies joins there. Then
-only items that lie in different groups are compared, so no link between groups
-is lost and the pairs within large groups are never made.
+Candidates share a bucket. Each item is first held against one central item of
+its buckets; most of a group of copies joins there. Then only items that lie in
+different groups are compared, so no link between groups is lost and the pairs
+within large groups are never made.
 
-Many items may be almost similar to one central item. What two of them share is
-then known but for the elements that the central item lacks, so only pairs that
+Many sets may be almost similar to one central set. What two of them share is
+then known but for the elements that the central set lacks, so only pairs that
 share enough of those are compared.
 """
 
@@ -89,27 +89,53 @@ def _between_groups(rows: DataFrame, by: list[str], condition: str) -> DataFrame
     return met.withColumns({"a": F.least("x_item", "y_item"), "b": F.greatest("x_item", "y_item")})
 
 
-def link_buckets(
+def _shared(members: DataFrame) -> DataFrame:
+    """``members`` of the buckets that hold several items, with the ``central`` one."""
+    met = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = stored(members.join(met, "bucket").distinct(), "shared")
+    central = shared.groupBy("bucket").agg(F.min_by("item", "rank").alias("central"), F.min("item").alias("least"), F.max("item").alias("most"))
+    return stored(shared.join(central.where("least != most").select("bucket", "central"), "bucket"), "shared")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the groups of their item (``own``) and of their central item (``core``)."""
+    own = groups.select("item", F.col("component").alias("own"))
+    core = groups.select(F.col("item").alias("central"), F.col("component").alias("core"))
+    placed = rows.join(own, "item", "left").join(core, "central", "left")
+    return placed.withColumns({"own": F.coalesce("own", "item"), "core": F.coalesce("core", "central")}).drop("central")
+
+
+def link_buckets(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(item, component) of the items that are linked with another one.
+
+    ``members`` (bucket, item, rank) lists the buckets of each item, all three as
+    long; an item of the smallest rank is central to its bucket. ``linked``
+    returns those of the pairs (a, b) that are links. Any shared bucket makes a pair.
+    """
+    shared = _shared(members)
+    nearest = shared.where("item != central").groupBy("item", "central").agg(F.count("*").alias("n")).groupBy("item").agg(F.max_by("central", "n").alias("central"))
+    first = stored(linked(nearest.toDF("a", "b")), "found")
+    placed = stored(_grouped(shared, stored(connected(first), "groups")), "placed")
+    return connected(first.union(linked(_between_groups(placed, ["bucket"], "true").select("a", "b").distinct())))
+
+
+def link_sets(
     members: DataFrame,
     compared: Callable[[DataFrame], DataFrame],
     percent: int,
     enough: Callable[[DataFrame], DataFrame],
     possible: str = "true",
 ) -> DataFrame:
-    """(item, component) of the items that are linked with another one.
-
-    ``members`` (bucket, item, rank) lists the buckets of each item, all three as
-    long; an item of the smallest rank is central to its bucket. ``compared``
-    takes pairs (a, b) and returns (a, b, both, a_size, b_size, rest): the sizes of
-    the sets and of what they share, and the elements of a that b lacks, as an
-    array of long. ``possible`` is a condition on the ranks ``x_rank`` and ``y_rank`` of
-    two items that meet. ``enough`` turns the meetings of pairs (a, b, x_rank,
-    y_rank), one for each bucket that a pair shares, into the pairs worth a look.
+    """(item, component) of the sets that are linked with another one.
+
+    ``members`` is as for ``link_buckets``. ``compared`` takes pairs (a, b) and
+    returns (a, b, both, a_size, b_size, rest): the sizes of the sets and of what
+    they share, and the elements of a that b lacks, as an array of long.
+    ``possible`` is a condition on the ranks ``x_rank`` and ``y_rank`` of two items that
+    meet. ``enough`` turns the meetings of pairs (a, b, x_rank, y_rank), one for each
+    bucket that a pair shares, into the pairs worth a look.
     """
-    met = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    shared = stored(members.join(met, "bucket").distinct(), "shared")
-    central = shared.groupBy("bucket").agg(F.min_by("item", "rank").alias("central"), F.min("item").alias("least"), F.max("item").alias("most"))
-    shared = stored(shared.join(central.where("least != most").select("bucket", "central"), "bucket"), "shared")
+    shared = _shared(members)
     looked = stored(compared(_nearest(shared).toDF("a", "b")), "compared")
     first = looked.where(is_link(percent)).select("a", "b")
     groups = stored(connected(first), "groups")
@@ -120,18 +146,11 @@ def link_buckets(
     hubs = near.selectExpr("hub as item", "hub", "hub_size", "0L as lacks", "0L as adds", "cast(array() as array<bigint>) as rest").dropDuplicates(["item"])
     near = stored(near.join(hubs, "item", "left_anti").union(hubs), "near")
 
-    own = groups.select("item", F.col("component").alias("own"))
-    core = groups.select(F.col("item").alias("central"), F.col("component").alias("core"))
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        placed = rows.join(own, "item", "left").join(core, "central", "left")
-        return placed.withColumns({"own": F.coalesce("own", "item"), "core": F.coalesce("core", "central")}).drop("central")
-
-    placed = stored(grouped(shared).join(near.drop("rest"), "item", "left"), "placed")
+    placed = stored(_grouped(shared, groups).join(near.drop("rest"), "item", "left"), "placed")
     apart = f"{possible} and not coalesce(x_hub = y_hub and {needed(percent)} > 0, false)"
     pairs = enough(_between_groups(placed, ["bucket"], apart).select("a", "b", "x_rank", "y_rank"))
 
-    added = stored(grouped(near.withColumn("central", F.col("hub"))).withColumn("rest", F.explode("rest")), "added")
+    added = stored(_grouped(near.withColumn("central", F.col("hub")), groups).withColumn("rest", F.explode("rest")), "added")
     fits = f"{needed(percent)} between 1 and least(x_adds, y_adds)"
     alike = _between_groups(added, ["hub", "rest"], fits)
     alike = alike.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.expr(needed(percent))).alias("needed")).where("n >= needed").select("a", "b")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from content_triage.llm.components import link_buckets
+from content_triage.llm.components import link_sets
 from content_triage.llm.storage import stored
 
 #: Nine MinHashes and twelve bands of three, such that any two hashes are together in
@@ -74,7 +74,7 @@ def repeated_lines(documents: DataFrame, characters: int = 8, percent: int = 80)
     # Most pairs that still meet here are just below the limit. A pair that agrees
     # in six hashes shares two bands.
     often = lambda meetings: meetings.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    groups = link_buckets(members, compared, percent, often)
+    groups = link_sets(members, compared, percent, often)
     sizes = marked.select("item", "n").join(groups, "item", "left").select("item", "n", F.coalesce("component", "item").alias("component"))
     repeated = sizes.join(sizes.groupBy("component").agg(F.sum("n").alias("all")).where("all > 1").select("component"), "component").select("item", "component")
     found = stored(lines.select("doc_id", "version", "place", "item").join(repeated, "item").select("doc_id", "version", "place", "component"), "repeated")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from content_triage.llm.components import link_buckets
+from content_triage.llm.components import link_sets
 from content_triage.llm.storage import stored
 from content_triage.llm.text import WordHashes, as_bytes, hash_runs, mix, of_worker, offsets, slices
 
@@ -161,7 +161,7 @@ def near_duplicates(documents: DataFrame, words_in_one: int = 5, percent: int =
         a, b = (texts.select(F.col("item").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return pairs.join(b, "b").join(a, "a").mapInArrow(lambda batches: _compare(batches, words_in_one), COMPARED)
 
-    groups = link_buckets(prefixes(documents, counters, words_in_one, percent), compared, percent, enough_shared, in_reach(percent))
+    groups = link_sets(prefixes(documents, counters, words_in_one, percent), compared, percent, enough_shared, in_reach(percent))
     placed = sets.where("size > 0").join(groups, "item", "left").select("doc_id", "size", F.coalesce("component", "item").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.where("size = 0").select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))

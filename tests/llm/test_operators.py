@@ -156,6 +156,13 @@ def test_similar_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(61, 67))
 
 
+def test_vectors_link_across_central_ones(spark):
+    # Unit vectors on an arc, each linked with its neighbours alone.
+    rows = [(i, [math.cos(0.3 * i), math.sin(0.3 * i), *[0.0] * 14], 0) for i in range(10)]
+    found = lattice_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 1 + (0 < i < 9), 0) for i in range(10)}
+
+
 def test_repeated_lines(spark, no_documents):
     a, b = " ".join(invented(7, 30)), " ".join(invented(8, 30))
     rows = [(1, f"{a}\n\n{b}"), (2, f"{a}x\nnew"), (3, f"{b}\n{a}"), (4, None), (5, ""), (6, "new"), (None, "left")]
