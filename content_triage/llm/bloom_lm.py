@@ -7,7 +7,8 @@ is built in parts of bounded size, and each part is sent to the workers for
 one pass over the texts.
 
 Counts of single words are exact. The most frequent words are sent to the
-workers; the others, which most documents hold few of, are joined.
+workers; the others, which most documents hold few of, are joined. The parts of
+a score that need them wait for that.
 """
 
 from __future__ import annotations
@@ -180,35 +181,58 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     for part, parts, found in build_filters(counts.where("kind = 2")):
         rows = (stored(rows, "levels") if part else rows).mapInArrow(ask(part, parts, spark.sparkContext.broadcast(found)), schema)
 
+    start = np.array([END], np.uint64)
+
+    def likely(n: np.ndarray, before: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """log10 probabilities of words counted ``n`` times, each after one counted ``before`` times."""
+        # The middle of the counts of a level.
+        together = np.where(level > 0, 0.75 * 2.0 ** level.astype(float) - 0.5, 0)
+        return np.log10((1 - PAIR_WEIGHT) * (n + 0.5) / 10**log_total + PAIR_WEIGHT * together / np.maximum(before, np.maximum(together, 1)))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, 8 << 20):
-            out = {"n_tokens": [], "n_known": [], "base": [], "score": [], "rare": []}
+            out = {"n_tokens": [], "n_known": [], "base": [], "score": [], "rare": [], "n": [], "before": [], "level": []}
             for text, level in zip(as_bytes(batch["text"]), batch["levels"].to_pylist(), strict=True):
-                h = tokens(text)
+                h = np.concatenate([start, tokens(text)])
                 n = look_up(h)
-                alone = (n + 0.5) / 10**log_total
-                # The middle of the counts of a level, over the count of the word before.
-                pair = np.frombuffer(level, np.uint8).astype(float)
-                together = np.where(pair > 0, 0.75 * 2.0**pair - 0.5, 0)
-                before = np.maximum(np.append(look_up(np.array([END], np.uint64)), n[:-1]), np.maximum(together, 1))
-                out["n_tokens"].append(len(h))
-                out["n_known"].append(int((n > 0).sum()))
-                out["base"].append(float(np.log10(n[n > 0] + 0.5).sum()))
-                out["score"].append(float(np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * together / before).sum()))
-                out["rare"].append(h[n == 0].view(np.int64))
-            kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())
+                # A word that isn't frequent has its place in ``rare`` as a negative number.
+                rare, place = np.unique(h[n == 0], return_inverse=True)
+                n[n == 0] = -1 - place
+                n, before, level = n[1:], n[:-1], np.frombuffer(level, np.uint8)
+                known, ready = n[n > 0], (n > 0) & (before > 0)
+                out["n_tokens"].append(len(n))
+                out["n_known"].append(len(known))
+                out["base"].append(float(np.log10(known + 0.5).sum()))
+                out["score"].append(float(likely(n[ready], before[ready], level[ready]).sum()))
+                out["rare"].append(rare.view(np.int64))
+                for name, values in (("n", n), ("before", before), ("level", level.astype(np.int64))):
+                    out[name].append(values[~ready])
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), *[pa.list_(pa.int64())] * 4]
             numbers = pa.array(np.arange(row, row + batch.num_rows))
             row += batch.num_rows
             yield pa.RecordBatch.from_arrays([numbers, batch["doc_id"], *(pa.array(x, kind) for x, kind in zip(out.values(), kinds, strict=True))], names=["row", "doc_id", *out])
 
-    scored = stored(rows.mapInArrow(score, "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"), "scores")
-    rare = scored.select("row", F.explode("rare").alias("h")).join(words, "h", "left").groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"))
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * log_total).alias("base_score"),
-        "score",
-    )
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sizes = batch["counts"].value_lengths().to_numpy()
+            counts, first = batch["counts"].flatten().to_numpy(), np.cumsum(sizes) - sizes
+            of_row = np.repeat(np.arange(batch.num_rows), batch["n"].value_lengths().to_numpy())
+            n, before, level = (batch[name].flatten().to_numpy().copy() for name in ("n", "before", "level"))
+            rare = n < 0
+            for values in (n, before):
+                joined = values < 0
+                values[joined] = counts[first[of_row[joined]] - 1 - values[joined]]
+            add = lambda name, rows, values, total=batch: total[name].to_numpy() + np.bincount(rows, values, total.num_rows)
+            n_known = add("n_known", of_row[rare], n[rare] > 0).astype(np.int64)
+            base = add("base", of_row[rare], np.log10(n[rare] + 0.5)) - batch["n_tokens"].to_numpy() * log_total
+            found = [n_known, np.full(batch.num_rows, n_tokens, np.int64), base, add("score", of_row, likely(n, before, level))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_tokens"], *map(pa.array, found)], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    lists = ", ".join(f"{name} array<long>" for name in ("rare", "n", "before", "level"))
+    scored = stored(rows.mapInArrow(score, f"row long, doc_id long, n_tokens long, n_known long, base double, score double, {lists}"), "scores")
+    asked = scored.select("row", F.posexplode("rare").alias("place", "h")).join(words.withColumnRenamed("n", "count"), "h", "left")
+    counted = asked.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("count", F.lit(0)).alias("count")))).alias("counts"))
+    joined = scored.drop("rare").join(counted.select("row", F.col("counts.count").alias("counts")), "row", "left")
+    joined = joined.withColumn("counts", F.coalesce("counts", F.expr("cast(array() as array<long>)")))
+    return joined.mapInArrow(finish, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

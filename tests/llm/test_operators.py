@@ -183,6 +183,14 @@ def test_language_model(odd_documents, no_documents):
     assert bloom_lm.score_texts(no_documents, no_documents).count() == 0
 
 
+def test_language_model_counts_rare_words(odd_documents, monkeypatch):
+    scores = lambda: sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.base_score, r.score) for r in bloom_lm.score_texts(odd_documents, odd_documents.where("doc_id != 4")).collect())
+    wanted = scores()
+    for most in (0, 5):
+        monkeypatch.setattr(bloom_lm, "FREQUENT", most)
+        assert np.array(scores()) == pytest.approx(np.array(wanted))
+
+
 def test_filter_never_understates_a_level():
     h = np.random.default_rng(1).integers(0, 1 << 58, 5000, dtype=np.uint64)
     level = np.arange(5000) % 5 + 1
