@@ -53,7 +53,7 @@ class WordEncoder:
             self._known |= new
             new = {}
         known = self._known
-        return b"".join([*((new.get(w) or known[w] for w in words) if new else map(known.__getitem__, words)), self._end])
+        return b"".join([*((new[w] if w in new else known[w] for w in words) if new else map(known.__getitem__, words)), self._end])
 
     def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
         parts = {word: _parts(word) for word in words}

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from content_triage.llm import bloom_lm, decontaminate, lattice_dedup, line_dedup, line_quality, ngram_join, packing, repeats, token_files, toxicity
+from content_triage.llm import bloom_lm, decontaminate, lattice_dedup, line_dedup, line_quality, ngram_join, packing, repeats, token_files, tokens, toxicity
 from tests.llm.conftest import invented
 
 
@@ -44,6 +44,15 @@ def test_tokens_survive_the_files(spark, odd_documents, tokenizer_json, tmp_path
         assert [r.doc_id or 0 for r in rows] == sorted(r.doc_id or 0 for r in rows)
 
 
+def test_words_without_ids_when_memory_is_full(tokenizer_json, monkeypatch):
+    texts = [f"one{space}two {space} three, one".encode() for space in "\u00a0\u2003\u3000"]
+    wanted = [tokens.WordEncoder(tokenizer_json)(text) for text in texts]
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 2)
+    full = tokens.WordEncoder(tokenizer_json)
+    full(b"one two")
+    assert [full(text) for text in texts] == wanted
+
+
 def test_packed_sequences_have_no_gaps(odd_documents, no_documents, tokenizer_json):
     rows = packing.pack_documents(odd_documents, tokenizer_json, capacity=512, with_ids=True).collect()
     by_sequence = defaultdict(list)
