@@ -71,10 +71,8 @@ def repeated_lines(documents: DataFrame, characters: int = 8, percent: int = 80)
         a, b = (texts.select(F.col("item").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
         return compare(pairs.join(b, "b").join(a, "a"), characters)
 
-    # Most pairs that still meet here are just below the limit. A pair that agrees
-    # in six hashes shares two bands.
-    often = lambda meetings: meetings.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    groups = link_sets(members, compared, percent, often)
+    # A single shared band is enough: to ask for two would lose 6 % of the pairs of similarity 0.8.
+    groups = link_sets(members, compared, percent, lambda meetings: meetings.select("a", "b").distinct())
     sizes = marked.select("item", "n").join(groups, "item", "left").select("item", "n", F.coalesce("component", "item").alias("component"))
     repeated = sizes.join(sizes.groupBy("component").agg(F.sum("n").alias("all")).where("all > 1").select("component"), "component").select("item", "component")
     found = stored(lines.select("doc_id", "version", "place", "item").join(repeated, "item").select("doc_id", "version", "place", "component"), "repeated")

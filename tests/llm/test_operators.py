@@ -180,6 +180,21 @@ def test_repeated_lines(spark, no_documents):
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
 
 
+def test_lines_that_share_one_band_are_compared(spark):
+    # Two similar lines and a more frequent one, which holds the first and as much again.
+    lines = []
+    for n in range(400):
+        own = " ".join(invented(1000 + n, 60))
+        lines.append((own[:150], own[:75] + "#" + own[76:150], own[:310]))
+    rows = [(n, "\n".join(x[side] for x in lines)) for n, side in enumerate((0, 1, 2, 2, 2))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = {r.line: r for r in line_dedup.signatures(line_dedup.lines_of(documents), 8).join(line_dedup.lines_of(documents).select("item", "line").distinct(), "item").collect()}
+    meet = lambda x, y: any(all(marked[x][f"m{h}"] == marked[y][f"m{h}"] for h in band) for band in line_dedup.BANDS)
+    wanted = {y for x, y, _ in lines if meet(x, y)}
+    left = line_dedup.drop_repeated_lines(documents).where("doc_id = 1").first().text.split("\n")
+    assert len(wanted) > 380 and not wanted.intersection(left)
+
+
 def test_language_model(odd_documents, no_documents):
     texts = [(r.doc_id, [*words((r.text or "").translate({i: i + 32 for i in range(65, 91)})), None]) for r in odd_documents.collect()]
     counts = Counter(w for _, own in texts for w in own)
