@@ -43,24 +43,24 @@ def _digest(found: np.ndarray) -> int:
 
 
 def describe_sets(documents: DataFrame, words_in_one: int) -> DataFrame:
-    """For each document (doc_id, item, size); and for each task the counters of its
-    shingles, in blocks (block, counters)."""
+    """For each document (doc_id, version, item, size), where ``version`` stands for its
+    text; and for each task the counters of its shingles, in blocks (block, counters)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.int64)
-        schema = pa.schema([("doc_id", pa.int64()), ("item", pa.int64()), ("size", pa.int32()), ("block", pa.int32()), ("counters", pa.binary())])
+        schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("item", pa.int64()), ("size", pa.int32()), ("block", pa.int32()), ("counters", pa.binary())])
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]), strict=True):
+            for doc_id, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), as_bytes(batch["text"]), strict=True):
                 found = shingles(text, words_in_one)
                 np.add.at(counters, found % COUNTERS, 1)
-                rows.append((doc_id, _digest(found), len(found), None, None))
+                rows.append((doc_id, version, _digest(found), len(found), None, None))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
         if counters.any():
             for block in range(COUNTERS // BLOCK):
                 yield pa.RecordBatch.from_pylist([{"block": block, "counters": counters[block * BLOCK :][:BLOCK].tobytes()}], schema)
 
-    return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, item long, size int, block int, counters binary")
+    return documents.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(describe, "doc_id long, version long, item long, size int, block int, counters binary")
 
 
 def add_counters(blocks: DataFrame) -> np.ndarray:
@@ -149,8 +149,13 @@ def near_duplicates(documents: DataFrame, words_in_one: int = 5, percent: int =
     nothing. Rows that share a doc_id are compared each by its own text. Rows
     without a doc_id get no component of their own. Other columns are ignored.
     """
+    return _components(documents, words_in_one, percent).drop("version")
+
+
+def _components(documents: DataFrame, words_in_one: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with the ``version`` of each row's text."""
     described = stored(describe_sets(documents, words_in_one), "sets")
-    sets = described.where("size is not null").select("doc_id", "item", "size")
+    sets = described.where("size is not null").select("doc_id", "version", "item", "size")
     counters = add_counters(described.where("block is not null"))
     one_of_each = sets.where("size > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
 
@@ -162,10 +167,10 @@ def near_duplicates(documents: DataFrame, words_in_one: int = 5, percent: int =
         return pairs.join(b, "b").join(a, "a").mapInArrow(lambda batches: _compare(batches, words_in_one), COMPARED)
 
     groups = link_sets(prefixes(documents, counters, words_in_one, percent), compared, percent, enough_shared, in_reach(percent))
-    placed = sets.where("size > 0").join(groups, "item", "left").select("doc_id", "size", F.coalesce("component", "item").alias("component"))
+    placed = sets.where("size > 0").join(groups, "item", "left").select("doc_id", "version", "size", F.coalesce("component", "item").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = sets.where("size = 0").select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return placed.join(smallest, "component").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id").union(alone)
+    alone = sets.where("size = 0").select("doc_id", "version", F.col("size").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    return placed.join(smallest, "component").select("doc_id", "version", F.col("size").cast("long").alias("n_shingles"), "component_id").union(alone)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], words_in_one: int) -> Iterator[pa.RecordBatch]:
@@ -191,7 +196,7 @@ def _compare(batches: Iterator[pa.RecordBatch], words_in_one: int) -> Iterator[p
 
 def keep_one_of_each(documents: DataFrame, words_in_one: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents`` whose doc_id is the smallest of its near-duplicates;
-    rows without a doc_id all stay."""
-    found = near_duplicates(documents, words_in_one, percent)
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    rows without a doc_id all stay. Rows that share a doc_id are judged each by its own text."""
+    found = _components(documents, words_in_one, percent)
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+    return documents.join(dropped, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left_anti")

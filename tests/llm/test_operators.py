@@ -141,6 +141,13 @@ def test_near_duplicate_documents(odd_documents, no_documents):
     assert ngram_join.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_of_one_id_are_dropped_by_their_own_text(spark):
+    a, b = " ".join(invented(1, 200)), " ".join(invented(2, 200))
+    rows = [(1, a), (5, f"{a} more"), (5, b), (7, f"{b} more"), (8, None), (None, a)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (5, b), (8, None), (None, a)])
+
+
 def test_contaminated_words(spark, odd_documents, no_documents):
     base = invented(1, 200)
     items = [("a", " ".join(base[50:65]).upper()), ("b", "two, words!"), ("c", None), ("d", ""), (None, "more"), ("a", " ".join(base[50:65]))]
