@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from content_triage.llm import bloom_lm, decontaminate, lattice_dedup, line_dedup, line_quality, ngram_join, packing, repeats, token_files, toxicity
+from content_triage.llm import bloom_lm, decontaminate, lattice_dedup, lexical_search, line_dedup, line_quality, ngram_join, packing, repeats, token_files, toxicity
 from content_triage.llm.samples import fold
 from content_triage.llm.tokens import read_tokenizer
 from content_triage.workspace import work_dir
@@ -38,6 +38,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
+def documents_like_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The links and the group of each embedding."""
     return lattice_dedup.similar_vectors(_table(spark, folder, "embeddings"))
