@@ -20,13 +20,6 @@ def dedupe_by_key(df: DataFrame, key: str = "row_hash") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def duplicate_count(df: DataFrame, key: str = "row_hash") -> int:
-    """Rows that de-duplication by ``key`` removes, in one aggregation."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("d")).first()
-    nulls = df.where(F.col(key).isNull()).limit(1).count()
-    return int(row.n) - int(row.d) - int(nulls)
-
-
 def duplicate_groups(df: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
     """(row_hash, copies, distinct_rows) for fingerprints on more than one row.
 

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Keys of a delivery that may be broadcast. Their hashes take about 50 bytes each.
+BROADCAST_KEYS = 2_000_000
+
+
 class DuplicateKeyError(ValueError):
     """The source holds one key with different values."""
 
@@ -22,6 +26,18 @@ def new_rows(source: DataFrame, target_keys: DataFrame, key: str) -> DataFrame:
     return source.join(target_keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
+def known_rows(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` whose key may be in ``delivery``, which is counted first.
+
+    Hashes of a delivery's keys are sent to where the stored rows are read, so only
+    rows that may match go on to a shuffle. All rows do if the delivery is too large.
+    """
+    if delivery.count() > BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(delivery.select(F.xxhash64(key).alias("key_hash")))
+    return stored.join(hashes, F.xxhash64(stored[key]) == F.col("key_hash"), "left_semi")
+
+
 def check_unique_source(source: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """``source`` with exact repeats removed; raise if a key still repeats.
 

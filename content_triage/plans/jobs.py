@@ -18,18 +18,20 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from content_triage.functions.fingerprint import hash_partition_key, slug_partition_key
 from content_triage.operators.classify import classify, rule_list
 from content_triage.operators.dedupe import dedupe_by_key, with_fingerprint
-from content_triage.operators.merge import check_unique_source, new_rows, upsert
+from content_triage.operators.merge import known_rows, new_rows
 from content_triage.operators.ocr import RECOGNISER_FAILED, extract_text
 from content_triage.operators.taxonomy import rules_of_current
 from content_triage.plans import reports
 from content_triage.schemas import (
     ARTICLE_COLUMNS,
+    BUCKETED_IMAGES,
     IMAGE_ERRORS,
     IMAGE_RESULTS,
     IMAGE_TEXT,
@@ -44,12 +46,17 @@ from content_triage.workspace import checkpoint_root, work_dir
 from content_triage.sources.tables import (
     append_table,
     overwrite_table,
+    partition_folders,
     read_table,
+    replace_partitions,
     table_exists,
 )
 
 PARTITION_KEYS = {"hash": hash_partition_key, "slug": slug_partition_key}
 
+#: File systems take names of 255 bytes, of which the column's name takes some.
+LONGEST_PARTITION = 240
+
 log = logging.getLogger(__name__)
 
 
@@ -81,6 +88,8 @@ class IngestReport:
     input_rows: int
     repeats_removed: int
     inserted: int
+    #: The rows that were inserted.
+    new: DataFrame
 
 
 def prepare_articles(articles: DataFrame, partition_key: str = "hash") -> DataFrame:
@@ -98,37 +107,31 @@ def store_articles(articles: DataFrame, table: str, partition_key: str = "hash")
     stored yet (whole rows; stored rows never change), so re-running a
     delivery changes nothing. Rows are spread by ``date_key`` with a
     rebalance, which lets adaptive execution split a day that holds a large
-    share of the rows across several writers.
+    share of the rows across several writers. A date whose readable slug is too
+    long for a folder name fails the delivery before anything is stored.
     """
     spark = articles.sparkSession
-    seen = Observation("delivered")
-    unique = Observation("unique")
+    seen, unique = Observation("delivered"), Observation("unique")
     delivered = articles.select(*ARTICLE_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
-    key = PARTITION_KEYS[partition_key]
-    deduped = (
-        dedupe_by_key(with_fingerprint(delivered))
-        .observe(unique, F.count(F.lit(1)).alias("rows"))
-        .withColumn("date_key", key(F.col("date")))
-    )
-    exists = table_exists(spark, table)
-    if exists:
-        stored = read_table(spark, table, STORED_ARTICLES)
-        deduped = new_rows(deduped, stored, "row_hash")
-    inserted = Observation("inserted")
-    out = deduped.select(*STORED_ARTICLES.fieldNames()).observe(inserted, F.count(F.lit(1)).alias("rows"))
-    out = out.hint("rebalance", "date_key")
-    (append_table if exists else overwrite_table)(out, table, ["date_key"])
-    try:
-        rows, distinct, added = (int(o.get["rows"]) for o in (seen, unique, inserted))
-    except Exception:
-        # Adaptive execution replaces a plan whose result it finds empty, and
-        # its metrics are then never collected: nothing was inserted, and the
-        # delivery is counted with one aggregation instead.
-        counts = with_fingerprint(articles.select(*ARTICLE_COLUMNS)).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("row_hash").alias("d")
-        ).first()
-        rows, distinct, added = int(counts.n), int(counts.d), 0
-    report = IngestReport(table, rows, rows - distinct, added)
+    rows = dedupe_by_key(with_fingerprint(delivered)).observe(unique, F.count(F.lit(1)).alias("rows"))
+    date_key = PARTITION_KEYS[partition_key](F.col("date"))
+    problem = F.raise_error(F.concat(F.lit("too long to name a partition: "), "date")).cast("string")
+    rows = rows.withColumn("date_key", F.when(F.length(date_key) > LONGEST_PARTITION, problem).otherwise(date_key))
+    if table_exists(spark, table):
+        # The delivery is compared with the stored keys and then stored; the
+        # checkpoint reads it once.
+        checkpoint_root(spark)
+        rows = rows.checkpoint()
+        known = known_rows(read_articles(spark, table).select("row_hash"), rows, "row_hash").distinct().checkpoint()
+        new = new_rows(rows, known, "row_hash").select(*STORED_ARTICLES.fieldNames())
+        before = rows.join(known, "row_hash", "left_semi").count()
+        if before < _observed(unique):
+            append_table(new.hint("rebalance", "date_key"), table, ["date_key"])
+    else:
+        before = 0
+        overwrite_table(rows.select(*STORED_ARTICLES.fieldNames()).hint("rebalance", "date_key"), table, ["date_key"])
+        new = read_articles(spark, table)
+    report = IngestReport(table, _observed(seen), _observed(seen) - _observed(unique), _observed(unique) - before, new)
     log.info(
         "articles into %s: %d delivered, %d removed as repeats, %d inserted",
         table, report.input_rows, report.repeats_removed, report.inserted,
@@ -136,6 +139,16 @@ def store_articles(articles: DataFrame, table: str, partition_key: str = "hash")
     return report
 
 
+def _observed(rows: Observation) -> int:
+    """The number of rows seen; a plan that Spark found to be empty reports none."""
+    try:
+        return int(rows.get["rows"])
+    except Py4JJavaError as exc:
+        if "assertion failed" not in str(exc):
+            raise
+        return 0
+
+
 def ingest_text(spark: SparkSession, csv_path: str, table: str, partition_key: str = "hash") -> IngestReport:
     """Read a CSV delivery (declared string schema, multi-line quoted fields,
     doubled quotes) and store it with :func:`store_articles`."""
@@ -150,35 +163,55 @@ def read_articles(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- images
 
 
-def ingest_images(listing: DataFrame, sources: DataFrame, table: str, mode: str = "upsert") -> DataFrame:
+def ingest_images(listing: DataFrame, sources: DataFrame, table: str, mode: str = "upsert", buckets: int = 64) -> DataFrame:
     """Load the image set of a listing into the images table.
 
     ``mode='upsert'`` (default) creates the table or merges by file name: new
-    names are added and names in the listing take its bytes. The merged
-    contents are written as a new snapshot, so a failure leaves the old table
-    readable. ``mode='append'`` adds the rows without merging.
+    names are added and names in the listing take its bytes. ``mode='append'`` adds
+    the rows without merging.
+
+    The table is divided into ``buckets`` by a hash of the file name, a number that
+    stays as the table was created. An upsert rewrites only buckets where a stored
+    image changes. Others keep their files, and new images are added to them. It
+    takes effect in one step, so a failure leaves the old contents readable.
     """
     spark = listing.sparkSession
     incoming = image_set(listing, sources, reject_conflicts=mode == "upsert").select(*IMAGES.fieldNames())
-    if mode == "append":
-        append_table(incoming, table)
-    elif mode == "upsert":
-        if table_exists(spark, table):
-            # The key check and the merge both read the incoming images; a
-            # reliable checkpoint computes them once and cuts the lineage.
-            checkpoint_root(spark)
-            incoming = incoming.checkpoint(eager=True)
-            values = ["imagebytes", "folder", "modified", "digest"]
-            checked = check_unique_source(incoming, "filename", values)
-            merged = upsert(read_table(spark, table, IMAGES), checked, "filename", values)
-            overwrite_table(merged, table)
-        else:
-            overwrite_table(incoming, table)
-    else:
+    if mode not in ("append", "upsert"):
         raise ValueError(f"unknown mode {mode!r}")
+    stored = partition_folders(spark, table)
+    if stored:
+        buckets = int(stored[0].rsplit("-", 1)[1])
+    bucket = F.concat_ws("-of-", F.pmod(F.xxhash64("filename"), F.lit(buckets)), F.lit(buckets))
+    if stored and mode == "upsert":
+        _upsert_images(incoming.withColumn("bucket", bucket), table)
+    elif table_exists(spark, table):
+        append_table(incoming.withColumn("bucket", bucket).hint("rebalance", "bucket"), table, ["bucket"])
+    else:
+        overwrite_table(incoming.withColumn("bucket", bucket).hint("rebalance", "bucket"), table, ["bucket"])
     return read_table(spark, table, IMAGES)
 
 
+def _upsert_images(incoming: DataFrame, table: str) -> None:
+    spark = incoming.sparkSession
+    # Read once for the comparison and again for the write.
+    checkpoint_root(spark)
+    incoming = incoming.checkpoint()
+    stored = read_table(spark, table, BUCKETED_IMAGES)
+    values = ["folder", "modified", "digest"]
+    known = known_rows(stored.select("filename", *values), incoming, "filename").groupBy("filename", *values).agg(F.count(F.lit(1)).alias("copies"))
+    same = known.groupBy("filename").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"), F.first(F.struct(*values)).alias("old"))
+    as_stored = F.expr("versions = 1 and copies = 1") & F.col("old").eqNullSafe(F.struct(*values))
+    status = F.when(F.col("versions").isNull(), "new").when(as_stored, "same").otherwise("changed")
+    status = incoming.drop("imagebytes").join(same, "filename", "left").select("filename", "bucket", status.alias("status")).where("status != 'same'").checkpoint()
+    changes = status.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("status") == "changed", F.col("bucket"))).alias("buckets")).first()
+    if not changes.n:
+        return
+    kept = stored.where(F.col("bucket").isin(changes.buckets)).join(status.where("status = 'changed'"), "filename", "left_anti")
+    rows = kept.unionByName(incoming.join(status.select("filename"), "filename", "left_semi"))
+    replace_partitions(rows.hint("rebalance", "bucket"), table, "bucket", {f"bucket={b}" for b in changes.buckets})
+
+
 def collect_new_files(listing: DataFrame, sources: DataFrame, stored: DataFrame) -> DataFrame:
     """(filename, folder, imagebytes) of names in the listing's image set that
     are not stored yet; stored names are skipped even if their bytes changed."""
@@ -224,14 +257,19 @@ def refresh_image_text(spark: SparkSession, images_table: str, text_table: str,
 
 
 def refresh_text_results(
-    spark: SparkSession, articles_table: str, ranked: list[tuple[int, str, str]], results_table: str
+    spark: SparkSession,
+    articles_table: str,
+    ranked: list[tuple[int, str, str]],
+    results_table: str,
+    added: IngestReport | None = None,
 ) -> DataFrame:
     """Bring the text results up to date with the stored articles.
 
     The rules that produced the results are stored beside them. With the
     same rules, only stored rows without a result are labelled and appended
     (stored rows never change); with other rules every row is labelled again
-    in one overwrite.
+    in one overwrite. ``added`` tells what the last delivery inserted: if nothing
+    else lacks a result, the stored articles aren't searched for it.
     """
     rules_used = f"{results_table.rstrip('/')}_rules"
     same = (
@@ -241,7 +279,12 @@ def refresh_text_results(
     )
     if same:
         articles = read_articles(spark, articles_table)
-        unlabelled = new_rows(articles, read_table(spark, results_table, TEXT_RESULTS), "row_hash")
+        labelled = read_table(spark, results_table, TEXT_RESULTS)
+        # Both counts come from the files' footers.
+        if added is not None and labelled.count() + added.inserted == articles.count():
+            unlabelled = added.new
+        else:
+            unlabelled = new_rows(articles, labelled, "row_hash")
         append_table(label_articles(unlabelled, ranked), results_table)
         return read_table(spark, results_table, TEXT_RESULTS)
     # No taxonomy has a blank keyword: a run that stops here is done again.
@@ -438,8 +481,8 @@ def run_workflow(
     ranked = rule_list(rules)
 
     def text_branch() -> None:
-        ingest_text(spark, csv_path, w.articles)
-        refresh_text_results(spark, w.articles, ranked, w.text_results)
+        added = ingest_text(spark, csv_path, w.articles)
+        refresh_text_results(spark, w.articles, ranked, w.text_results, added)
 
     def image_branch() -> None:
         ingest_images(listing, sources, w.images)

@@ -51,6 +51,8 @@ IMAGES = StructType(
     ]
 )
 
+BUCKETED_IMAGES = StructType(IMAGES.fields + [StructField("bucket", StringType())])
+
 IMAGE_TEXT = StructType(
     [
         StructField("filename", StringType()),

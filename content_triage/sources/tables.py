@@ -8,6 +8,8 @@ readers use the highest snapshot that carries the ``_COMMITTED`` marker.
   may overwrite a table that its own plan reads.
 * ``append`` adds files to the current snapshot (creating the first one when
   the table is absent), which is what incremental loads need.
+* ``replace_partitions`` writes only some partitions anew. The next snapshot then
+  lists, in a file ``_KEPT``, the partition folders of earlier snapshots that still count.
 
 Old snapshots are kept; nothing here deletes data. One writer per table at
 a time is assumed.
@@ -16,13 +18,15 @@ a time is assumed.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SNAPSHOT_PREFIX = "snapshot-"
 COMMIT_MARKER = "_COMMITTED"
+KEPT_FOLDERS = "_KEPT"
 _SNAPSHOT = re.compile(r"^snapshot-(\d{6,})$")
 
 
@@ -69,23 +73,55 @@ def _commit(spark: SparkSession, snapshot: str) -> None:
     fs.create(marker, True).close()
 
 
+def _kept(spark: SparkSession, snapshot: str) -> list[str]:
+    """Folders of earlier snapshots that belong to ``snapshot``, as snapshot/partition."""
+    fs, listed = _filesystem(spark, f"{snapshot}/{KEPT_FOLDERS}")
+    if not fs.exists(listed):
+        return []
+    # Spark's own readers skip names that start with an underscore.
+    stream = fs.open(listed)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    finally:
+        stream.close()
+
+
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the table's rows, as snapshot/partition. A partition that was
+    added to lies in several."""
+    snapshot = current_snapshot(spark, path)
+    if snapshot is None:
+        return []
+    fs, folder = _filesystem(spark, snapshot)
+    names = [(status.getPath().getName(), status.isDirectory()) for status in fs.listStatus(folder)]
+    if any(not is_folder and name[0] not in "_." for name, is_folder in names):
+        raise ValueError(f"the table at {path} is not partitioned")
+    own = [f"{folder.getName()}/{name}" for name, is_folder in names if is_folder and "=" in name]
+    return own + _kept(spark, snapshot)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The committed contents of a table. Give ``schema`` to read a table that
     may hold no data files (an empty partitioned write leaves none)."""
     snapshot = current_snapshot(spark, path)
     if snapshot is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(snapshot)
-
-
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next snapshot and commit it; returns the snapshot folder."""
+    folders: dict[str, list[str]] = {}
+    for folder in _kept(spark, snapshot):
+        folders.setdefault(folder.split("/")[0], []).append(f"{path.rstrip('/')}/{folder}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    parts = [reader.option("basePath", f"{path.rstrip('/')}/{name}").parquet(*own) for name, own in folders.items()]
+    if parts and schema is None:
+        reader = reader.schema(parts[0].schema)
+    parts.insert(0, reader.option("basePath", snapshot).parquet(snapshot))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows if schema is None else rows.select(*schema.fieldNames())
+
+
+def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], kept: Sequence[str] = ()) -> str:
     spark = df.sparkSession
     numbers = _committed_snapshots(spark, path)
-    fs, root = _filesystem(spark, path)
+    fs, _ = _filesystem(spark, path)
     number = (numbers[-1] if numbers else 0) + 1
     while fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_snapshot_path(path, number))):
         number += 1
@@ -94,10 +130,29 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(snapshot)
+    if kept:
+        out = fs.create(_filesystem(spark, f"{snapshot}/{KEPT_FOLDERS}")[1], True)
+        out.write("\n".join(kept).encode())
+        out.close()
     _commit(spark, snapshot)
     return snapshot
 
 
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the next snapshot and commit it; returns the snapshot folder."""
+    return _write_snapshot(df, path, partition_by)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: str, replaced: Collection[str]) -> str:
+    """Put ``df`` in place of the partitions named in ``replaced`` (such as ``day=1``).
+
+    All other partitions keep their files, and rows of ``df`` for them are added. The
+    change takes effect in one step, when everything is written.
+    """
+    kept = [folder for folder in partition_folders(df.sparkSession, path) if folder.split("/")[1] not in replaced]
+    return _write_snapshot(df, path, [partition_by], kept)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Add the rows of ``df`` to the table, creating it when absent."""
     spark = df.sparkSession

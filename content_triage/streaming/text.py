@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from content_triage.operators.merge import new_rows
+from content_triage.operators.merge import known_rows, new_rows
 from content_triage.plans import jobs
 from content_triage.schemas import TEXT_RESULTS, TEXT_SOURCE
 from content_triage.sources.csv import read_articles_stream
@@ -13,18 +13,21 @@ from content_triage.sources.tables import append_table, read_table, table_exists
 from content_triage.streaming import counts
 
 
-def label_new_rows(spark: SparkSession, batch: DataFrame, table: str, ranked, results_table: str) -> DataFrame:
-    """Stored rows of this batch's fingerprints that have no result yet, labelled.
+def label_new_rows(spark: SparkSession, added: jobs.IngestReport, batch: DataFrame, ranked, results_table: str) -> DataFrame:
+    """The rows that a batch added, labelled.
 
-    Reading the stored row (not the delivered one) keeps the first stored row
-    authoritative; the anti-join against the results makes a replay add
-    nothing twice.
+    A replayed batch may have been stored without its results. Only then are the
+    stored articles searched: for the batch's fingerprints that have no result.
     """
+    if not table_exists(spark, results_table):
+        return jobs.label_articles(jobs.read_articles(spark, added.table), ranked)
     keys = jobs.prepare_articles(batch).select("row_hash")
-    stored = jobs.read_articles(spark, table).join(keys, "row_hash", "left_semi")
-    if table_exists(spark, results_table):
-        stored = new_rows(stored, read_table(spark, results_table, TEXT_RESULTS), "row_hash")
-    return jobs.label_articles(stored, ranked)
+    done = known_rows(read_table(spark, results_table, TEXT_RESULTS).select("row_hash"), keys, "row_hash")
+    missing = new_rows(new_rows(keys, done, "row_hash"), added.new, "row_hash")
+    rows = added.new
+    if not missing.isEmpty():
+        rows = rows.unionByName(known_rows(jobs.read_articles(spark, added.table), missing, "row_hash").join(missing, "row_hash", "left_semi"))
+    return jobs.label_articles(new_rows(rows, done, "row_hash"), ranked)
 
 
 def ingest_text_stream(
@@ -49,9 +52,9 @@ def ingest_text_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            jobs.store_articles(batch, table)
+            added = jobs.store_articles(batch, table)
             if ranked is not None and results_table is not None:
-                labelled = label_new_rows(spark, batch, table, ranked, results_table).persist()
+                labelled = label_new_rows(spark, added, batch, ranked, results_table).persist()
                 try:
                     if counts_table is not None:
                         deltas = labelled.select(
