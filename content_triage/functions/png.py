@@ -28,6 +28,8 @@ class PngError(ValueError):
     failure ('empty file', 'not a PNG signature', 'truncated', 'bad CRC',
     'no IEND chunk', 'trailing data'), then a colon and the detail."""
 
+    damaged_image = True
+
 
 @dataclass
 class Png:

@@ -1,13 +1,15 @@
-"""The text that scanners store beside the pixels of each page."""
+"""Pages of scanned documents, and the text that scanners store beside their pixels."""
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 from pyspark import cloudpickle
 
 from content_triage.functions.png import read_png
 
+TIFF_SIGNATURES = (b"II*\0", b"MM\0*")
 #: Bytes of one value of each TIFF field type, from type 1.
 VALUE_SIZES = (1, 1, 2, 4, 8, 1, 1, 2, 4, 8, 4, 8)
 #: TIFF tags: a page's description; where its strips or tiles start and how long they are.
@@ -15,43 +17,94 @@ DESCRIPTION = 270
 PIXEL_DATA = ((273, 279), (324, 325))
 
 
-def tiff_pages(data: bytes) -> list[str]:
-    """The description of each page, empty where a page has none. Fails if a page
-    or anything that it points to lies beyond the end of the file."""
-    order = "<" if data[:2] == b"II" else ">"
-
-    def read(layout: str, at: int) -> tuple:
-        return struct.unpack_from(order + layout, data, at)
-
-    texts: list[str] = []
-    visited: set[int] = set()
-    (at,) = read("I", 4)
-    while at:
-        if at in visited:
-            raise ValueError("the pages form a circle")
-        visited.add(at)
-        (entries,) = read("H", at)
+class Tiff:
+    """The page directories of a TIFF file."""
+
+    def __init__(self, data: bytes) -> None:
+        self.data = data
+        self.order = "<" if data[:2] == b"II" else ">"
+
+    def read(self, layout: str, at: int) -> tuple:
+        try:
+            return struct.unpack_from(self.order + layout, self.data, at)
+        except struct.error as exc:
+            raise ValueError("the file ends too early") from exc
+
+    def directories(self) -> Iterator[tuple[int, int]]:
+        """Where each page's directory starts, and where it points to the next one."""
+        visited: set[int] = set()
+        (at,) = self.read("I", 4)
+        while at:
+            if at in visited:
+                raise ValueError("the pages form a circle")
+            visited.add(at)
+            onward = at + 2 + 12 * self.read("H", at)[0]
+            (following,) = self.read("I", onward)
+            yield at, onward
+            at = following
+        if not visited:
+            raise ValueError("no pages")
+
+    def fields(self, at: int) -> dict[int, tuple[int, int, int, int]]:
+        """(type, count, start, size) of each field of a page, by its tag. Fails if the page
+        points beyond the end of the file."""
         fields = {}
-        for entry in range(at + 2, at + 2 + 12 * entries, 12):
-            tag, kind, count = read("HHI", entry)
+        for entry in range(at + 2, at + 2 + 12 * self.read("H", at)[0], 12):
+            tag, kind, count = self.read("HHI", entry)
             size = count * VALUE_SIZES[kind - 1] if 1 <= kind <= len(VALUE_SIZES) else 0
-            start = entry + 8 if size <= 4 else read("I", entry + 8)[0]
-            if start + size > len(data):
+            start = entry + 8 if size <= 4 else self.read("I", entry + 8)[0]
+            if start + size > len(self.data):
                 raise ValueError("a field ends beyond the file")
             fields[tag] = kind, count, start, size
-        for pair in PIXEL_DATA:
-            if all(tag in fields for tag in pair):
-                starts, sizes = (read(f"{fields[tag][1]}{'H' if fields[tag][0] == 3 else 'I'}", fields[tag][2]) for tag in pair)
-                if any(start + size > len(data) for start, size in zip(starts, sizes, strict=True)):
+        for places, sizes in PIXEL_DATA:
+            if places in fields and sizes in fields:
+                parts = zip(self.values(fields, places), self.values(fields, sizes), strict=True)
+                if any(start + size > len(self.data) for start, size in parts):
                     raise ValueError("pixels end beyond the file")
-        _, _, start, size = fields.get(DESCRIPTION, (2, 0, 0, 0))
+        return fields
+
+    def values(self, fields: dict[int, tuple[int, int, int, int]], tag: int, default: int = 0) -> tuple:
+        """The whole numbers of a field."""
+        if tag not in fields:
+            return (default,)
+        kind, count, start, _ = fields[tag]
+        return self.read(f"{count}{'H' if kind == 3 else 'I'}", start)
+
+
+def tiff_pages(data: bytes) -> list[str]:
+    """The description of each page, empty where a page has none. Fails if a page
+    or anything that it points to lies beyond the end of the file."""
+    tiff, texts = Tiff(data), []
+    for at, _ in tiff.directories():
+        _, _, start, size = tiff.fields(at).get(DESCRIPTION, (2, 0, 0, 0))
         texts.append(data[start : start + size].removesuffix(b"\0").decode())
-        (at,) = read("I", at + 2 + 12 * entries)
-    if not texts:
-        raise ValueError("no pages")
     return texts
 
 
+def page_images(data: bytes) -> list[tuple[bytes | None, str | None]]:
+    """Each page of a scanned document as an image file of its own, or what is wrong with it.
+
+    A page of a TIFF is the same file with that page alone in its directory. Pages after
+    a damaged directory can't be found; all others are returned.
+    """
+    if data[:4] not in TIFF_SIGNATURES:
+        return [(data, None)] if data else [(None, "empty file")]
+    tiff, pages = Tiff(data), []
+    try:
+        for at, onward in tiff.directories():
+            try:
+                tiff.fields(at)
+                page = bytearray(data)
+                struct.pack_into(tiff.order + "I", page, 4, at)
+                struct.pack_into(tiff.order + "I", page, onward, 0)
+                pages.append((bytes(page), None))
+            except ValueError as exc:
+                pages.append((None, f"damaged page: {exc}"))
+    except ValueError as exc:
+        pages.append((None, f"damaged page: {exc}"))
+    return pages
+
+
 def jpeg_comment(data: bytes) -> str:
     """The first comment of a complete JPEG, or an empty string."""
     if not data.endswith(b"\xff\xd9"):
@@ -67,7 +120,7 @@ def jpeg_comment(data: bytes) -> str:
 
 def page_texts(data: bytes) -> list[str]:
     """The stored text of every page of a TIFF, JPEG or PNG, told by its content."""
-    if data[:4] in (b"II*\0", b"MM\0*"):
+    if data[:4] in TIFF_SIGNATURES:
         return tiff_pages(data)
     if data[:2] == b"\xff\xd8":
         return [jpeg_comment(data)]

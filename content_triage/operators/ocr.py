@@ -5,10 +5,13 @@ factory runs once per Python worker batch iterator (so models or processes
 start once per partition, not per image), and the recogniser maps the
 bytes of an image file, whatever its format, to text.
 
-The factory is also called once on the Spark driver before any task starts,
-so a recogniser that cannot start fails the whole job with one clear error
-instead of turning every image into an error row. Files that the
-recogniser cannot read become error rows; one bad file never stops the others.
+A recogniser that cannot start fails its task and so the whole job, instead of
+turning every image into an error row. It need not be installed on the Spark
+driver. Files that the recogniser cannot read become error rows; one bad file never
+stops the others.
+
+A factory's ``name`` and ``version`` are stored with each text, so that another
+recogniser, or a newer one, reads the images again.
 """
 
 from __future__ import annotations
@@ -25,11 +28,19 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from content_triage.functions.png import PngError, read_png
 
 
+class UnreadableImage(ValueError):
+    """The image itself is damaged, so that trying again won't help."""
+
+    damaged_image = True
+
+
 class EmbeddedTextRecogniser:
     """Returns the text layer that scanners store in the image: the ``iTXt``
     chunk with keyword ``ocr`` (UTF-8, line breaks kept), or ``''`` if none. Only
     complete PNG files can be read."""
 
+    name, version = "embedded text", "1"
+
     def __init__(self, keyword: str = "ocr") -> None:
         self.keyword = keyword
 
@@ -45,7 +56,12 @@ class EmbeddedTextRecogniser:
 class TesseractRecogniser:
     """Optical character recognition with Tesseract (default settings, no
     preprocessing). Needs Pillow, pytesseract and the tesseract binary on every
-    executor."""
+    executor. Name its ``version`` to have images read again after an update."""
+
+    name = "tesseract"
+
+    def __init__(self, version: str = "") -> None:
+        self.version = version
 
     def __call__(self) -> Callable[[bytes], str]:
         import io
@@ -60,7 +76,12 @@ class TesseractRecogniser:
             raise RuntimeError("TesseractRecogniser needs the tesseract binary on PATH")
 
         def recognise(data: bytes) -> str:
-            return pytesseract.image_to_string(Image.open(io.BytesIO(data)))
+            try:
+                image = Image.open(io.BytesIO(data))
+                image.load()
+            except (OSError, SyntaxError, ValueError) as exc:
+                raise UnreadableImage(str(exc)) from exc
+            return pytesseract.image_to_string(image)
 
         return recognise
 
@@ -80,6 +101,12 @@ METADATA = StructType(
 )
 
 
+def recogniser_label(factory) -> str:
+    """The name and version of a recogniser, as stored with the texts that it read."""
+    name = getattr(factory, "name", None) or getattr(factory, "__name__", type(factory).__name__)
+    return f"{name} {getattr(factory, 'version', '')}".strip()
+
+
 def _read_text_udf(factory):
     @pandas_udf(TEXT_RESULT)
     def read_text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -90,12 +117,14 @@ def _read_text_udf(factory):
                 try:
                     texts.append(recognise(bytes(data)))
                     errors.append(None)
-                except PngError as exc:
-                    texts.append(None)
-                    errors.append(f"unreadable image: {exc}")
                 except Exception as exc:
                     texts.append(None)
-                    errors.append(f"{RECOGNISER_FAILED}: {type(exc).__name__}: {exc}")
+                    # Told by a mark, since a worker may know an exception's class twice:
+                    # from the installed package and from the code sent along.
+                    if getattr(exc, "damaged_image", False):
+                        errors.append(f"unreadable image: {exc}")
+                    else:
+                        errors.append(f"{RECOGNISER_FAILED}: {type(exc).__name__}: {exc}")
             yield pd.DataFrame({"text": texts, "error": errors})
 
     # Marked non-deterministic so the optimizer never evaluates it twice
@@ -122,17 +151,16 @@ def _image_header(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def extract_text(images: DataFrame, recogniser=None, keep: tuple[str, ...] = ("modified", "digest")) -> DataFrame:
-    """(filename, text, error, *keep) for every image of ``images``.
+    """(filename, text, error, recogniser, *keep) for every image of ``images``.
 
     ``text`` is NULL exactly when ``error`` is set. Only the bytes travel to
     Python; the other columns stay in the JVM.
     """
     factory = recogniser if recogniser is not None else EmbeddedTextRecogniser()
-    factory()
     read_text = _read_text_udf(factory)
     keep = tuple(c for c in keep if c in images.columns)
     return images.select("filename", read_text(F.col("imagebytes")).alias("r"), *keep).select(
-        "filename", "r.text", "r.error", *keep
+        "filename", "r.text", "r.error", F.lit(recogniser_label(factory)).alias("recogniser"), *keep
     )
 
 

@@ -9,8 +9,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from content_triage.functions.scans import page_texts
+from content_triage.functions.scans import page_images, page_texts
 from content_triage.operators.classify import classify
+from content_triage.operators.ocr import extract_text
 from content_triage.schemas import BENIGN
 
 PAGES = "path string, page int, text string, error string"
@@ -44,8 +45,38 @@ def read_pages(files: DataFrame, recogniser: Callable[[], Callable[[bytes], list
             types = (pa.string(), pa.int32(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=["path", "page", "text", "error"])
 
-    latest = F.struct("modified", F.xxhash64("imagebytes"))
-    return files.groupBy("path").agg(F.max_by("imagebytes", latest).alias("imagebytes")).mapInArrow(read, PAGES)
+    return latest_files(files).mapInArrow(read, PAGES)
+
+
+def latest_files(files: DataFrame) -> DataFrame:
+    """(path, imagebytes): of rows that share a path, the one modified last. Bytes only
+    move for paths that repeat."""
+    digest = F.struct("modified", F.xxhash64("imagebytes").alias("digest")).alias("version")
+    rows = files.select("path", digest, "imagebytes")
+    last = rows.groupBy("path").agg(F.max("version").alias("last"), F.count("*").alias("n")).where("n > 1")
+    repeated = rows.join(last, "path").where("version <=> last").dropDuplicates(["path"]).select("path", "imagebytes")
+    return rows.join(last, "path", "left_anti").select("path", "imagebytes").unionByName(repeated)
+
+
+def recognise_pages(files: DataFrame, recogniser) -> DataFrame:
+    """(path, page, text, error, recogniser) for every page of ``files`` (path, modified, imagebytes).
+
+    ``recogniser`` is one for images (see :mod:`content_triage.operators.ocr`); it gets
+    each page as an image file of its own. Pages are spread over all tasks before they are
+    read, so a document of many pages keeps no task busy alone. A damaged page
+    gives a row with an error, and so does one that the recogniser can't read.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, data in zip(batch["path"], batch["imagebytes"], strict=True):
+                images, problems = zip(*page_images(data.as_py() or b""), strict=True)
+                pages = pa.array(range(1, len(images) + 1), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(images), pa.string()), pages, pa.array(images, pa.binary()), pa.array(problems, pa.string())], names=["filename", "page", "imagebytes", "problem"])
+
+    pages = latest_files(files).mapInArrow(split, "filename string, page int, imagebytes binary, problem string")
+    read = extract_text(pages.repartition("filename", "page"), recogniser, keep=("page", "problem"))
+    return read.select(F.col("filename").alias("path"), "page", "text", F.coalesce("problem", "error").alias("error"), "recogniser")
 
 
 def label_documents(pages: DataFrame, ranked: list[tuple[int, str, str]]) -> DataFrame:

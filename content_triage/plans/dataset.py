@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from content_triage.operators import classify as classifying
-from content_triage.operators import dedupe, excerpts, merge, ocr, scans, taxonomy
+from content_triage.operators import dedupe, excerpts, merge, ocr, scans, taxonomy, typeface
 from content_triage.operators.classify import rule_list
 from content_triage.plans import jobs, reports
 from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
@@ -322,7 +322,7 @@ def image_errors(spark: SparkSession, root: str) -> DataFrame:
     images = read_table(spark, _stored_images(d))
     table = work_dir(spark, "image_errors")
     overwrite_table(jobs.image_errors(ocr.extract_text(images)), table)
-    return read_table(spark, table, IMAGE_ERRORS)
+    return read_table(spark, table, IMAGE_ERRORS).select("filename", "error")
 
 
 def errors_by_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -410,6 +410,16 @@ def read_scans(spark: SparkSession, root: str, recogniser=scans.stored_page_text
     return read_table(spark, table)
 
 
+def recognise_scans(spark: SparkSession, root: str, recogniser=None) -> DataFrame:
+    """Read every page of the scanned documents from its pixels and store (path, page, text,
+    error, recogniser). Any recogniser of images will do. By default the typeface is
+    learnt from the pages that carry their text, and read with that."""
+    files = Deliveries(spark, root).table("scanned_documents")
+    table = work_dir(spark, "recognised")
+    overwrite_table(scans.recognise_pages(files, recogniser or typeface.learn_typeface(files)), table)
+    return read_table(spark, table)
+
+
 def triage_scans(spark: SparkSession, root: str, recogniser=scans.stored_page_texts) -> DataFrame:
     """Label every readable scanned document and name the page that decided; store the
     labels, and the unreadable documents in a table of their own."""

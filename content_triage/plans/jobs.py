@@ -26,7 +26,7 @@ from content_triage.functions.fingerprint import hash_partition_key, slug_partit
 from content_triage.operators.classify import classify, rule_list
 from content_triage.operators.dedupe import dedupe_by_key, with_fingerprint
 from content_triage.operators.merge import known_rows, new_rows
-from content_triage.operators.ocr import RECOGNISER_FAILED, extract_text
+from content_triage.operators.ocr import RECOGNISER_FAILED, EmbeddedTextRecogniser, extract_text, recogniser_label
 from content_triage.operators.taxonomy import rules_of_current
 from content_triage.plans import reports
 from content_triage.schemas import (
@@ -239,7 +239,8 @@ def refresh_image_text(spark: SparkSession, images_table: str, text_table: str,
     """Bring the image text table up to date with the images table.
 
     Only images that are new, or whose bytes changed (another digest), are
-    read, and so are those that the recogniser failed on before; the text of other
+    read, and so are those that the recogniser failed on before or that another
+    recogniser, or another version of it, read. The text of other
     unchanged images is kept, and the text of replaced or removed images is
     dropped. The table is rewritten as one snapshot.
     """
@@ -248,7 +249,8 @@ def refresh_image_text(spark: SparkSession, images_table: str, text_table: str,
     images = read_table(spark, images_table, IMAGES)
     current = images.select("filename", "digest", "modified")
     failed = F.coalesce(F.col("error").startswith(RECOGNISER_FAILED), F.lit(False))
-    stored = read_table(spark, text_table, IMAGE_TEXT).where(~failed)
+    reader = recogniser_label(recogniser or EmbeddedTextRecogniser())
+    stored = read_table(spark, text_table, IMAGE_TEXT).where(~failed & F.col("recogniser").eqNullSafe(F.lit(reader)))
     kept = stored.drop("modified").join(current, ["filename", "digest"])
     todo = images.join(stored.select("filename", "digest"), ["filename", "digest"], "left_anti")
     fresh = extract_text(todo, recogniser)
@@ -421,6 +423,30 @@ def resume_enrich_images(
     return read_table(spark, results_table, IMAGE_RESULTS)
 
 
+def switch_recogniser(
+    spark: SparkSession,
+    images_table: str,
+    text_table: str,
+    rules,
+    results_table: str,
+    errors_table: str,
+    recogniser,
+) -> DataFrame:
+    """Read all stored images with another recogniser and label them by the new texts.
+
+    Returns (filename, old_category, category) for every stored image, NULL where it
+    is unreadable. Texts, errors and labels are each replaced in one write. Images
+    that this recogniser has read already aren't read again, so a stopped run can be
+    repeated and a second one changes nothing.
+    """
+    # The snapshot before this run stays as it is.
+    old = read_table(spark, results_table, IMAGE_RESULTS).select("filename", F.col("category").alias("old_category"))
+    refresh_image_text(spark, images_table, text_table, recogniser)
+    new = enrich_images(spark, text_table, rules, results_table, errors_table).select("filename", "category")
+    names = read_table(spark, images_table, IMAGES).select("filename")
+    return names.join(old, "filename", "left").join(new, "filename", "left")
+
+
 # ---------------------------------------------------------------- reports
 
 

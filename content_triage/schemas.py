@@ -58,6 +58,7 @@ IMAGE_TEXT = StructType(
         StructField("filename", StringType()),
         StructField("text", StringType()),
         StructField("error", StringType()),
+        StructField("recogniser", StringType()),
         StructField("modified", TimestampType()),
         StructField("digest", LongType()),
     ]
@@ -81,7 +82,7 @@ IMAGE_RESULTS = StructType(
 )
 
 IMAGE_ERRORS = StructType(
-    [StructField("filename", StringType()), StructField("error", StringType())]
+    [StructField("filename", StringType()), StructField("error", StringType()), StructField("recogniser", StringType())]
 )
 
 RULES = StructType(

@@ -65,8 +65,8 @@ class BrokenRecogniser:
 
 def test_recogniser_that_cannot_start_fails_the_job(spark):
     images = spark.createDataFrame([("ok.png", make_png(1, 1))], "filename string, imagebytes binary")
-    with pytest.raises(RuntimeError, match="engine missing"):
-        ocr.extract_text(images, BrokenRecogniser())
+    with pytest.raises(Exception, match="engine missing"):
+        ocr.extract_text(images, BrokenRecogniser()).collect()
 
 
 def test_folders_listed_with_binary_file_source(spark, tmp_path):
