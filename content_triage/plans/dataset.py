@@ -15,13 +15,15 @@ that the workflow stores are in :mod:`content_triage.plans.jobs`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from content_triage.operators import classify as classifying
-from content_triage.operators import dedupe, excerpts, merge, ocr, scans, taxonomy, typeface
+from content_triage.operators import candidates, dedupe, excerpts, merge, ocr, scans, taxonomy, typeface
 from content_triage.operators.classify import rule_list
-from content_triage.plans import jobs, reports
+from content_triage.plans import jobs, maintenance, reports
 from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
 from content_triage.sources import files
 from content_triage.sources.tables import overwrite_table, read_table
@@ -209,6 +211,44 @@ def ingest_text_rerun(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_articles(spark, table)
 
 
+def compact_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the small files of the articles stored from both deliveries; returns each
+    partition's (date_key, articles, files)."""
+    d = Deliveries(spark, root)
+    table = work_dir(spark, "articles")
+    jobs.store_articles(d.articles(), table)
+    jobs.store_articles(d.article_updates(), table)
+    maintenance.compact_articles(spark, table)
+    rows = jobs.read_articles(spark, table).groupBy("date_key").agg(F.count("*").alias("articles"))
+    name = F.concat(F.lit("date_key="), F.coalesce("date_key", F.lit("__HIVE_DEFAULT_PARTITION__")))
+    return rows.join(maintenance.data_files(spark, table), F.col("partition") == name).select("date_key", "articles", "files")
+
+
+def keyword_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words that are commoner in the bodies of a category's articles than in benign ones."""
+    d = Deliveries(spark, root)
+    ranked = _rules(d)
+    counts = work_dir(spark, "word_counts")
+    overwrite_table(candidates.word_counts(classifying.classify(_first_delivery_rows(d).select("title", "text"), "title", ranked)), counts)
+    return candidates.keyword_candidates(read_table(spark, counts), ranked)
+
+
+def purge_expired(spark: SparkSession, root: str, keep_from: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
+    """Store and label the first deliveries, delete what is older than ``keep_from``, and return
+    what remains (source, item_id, category)."""
+    d = Deliveries(spark, root)
+    ranked = _rules(d)
+    base = work_dir(spark, "workflow")
+    w = jobs.Workflow(base)
+    jobs.store_articles(d.articles(), w.articles)
+    jobs.enrich_text(spark, w.articles, ranked, w.text_results)
+    jobs.ingest_images(d.listing(), d.sources(), w.images)
+    jobs.extract_image_text(spark, w.images, w.image_text)
+    jobs.enrich_images(spark, w.image_text, ranked, w.image_results, w.image_errors)
+    maintenance.purge_expired(spark, base, keep_from)
+    return maintenance.remaining_items(spark, base)
+
+
 def ingest_text_by_slug(spark: SparkSession, root: str) -> DataFrame:
     """Store ``articles`` partitioned by a readable date slug."""
     d = Deliveries(spark, root)

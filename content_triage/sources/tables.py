@@ -21,7 +21,7 @@ import re
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SNAPSHOT_PREFIX = "snapshot-"
@@ -100,22 +100,31 @@ def partition_folders(spark: SparkSession, path: str) -> list[str]:
     return own + _kept(spark, snapshot)
 
 
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType | None, more: Sequence[Column] = ()) -> DataFrame:
+    """The rows of some partition folders of a table, with columns such as ``_metadata`` if wanted."""
+    by_snapshot: dict[str, list[str]] = {}
+    for folder in folders:
+        by_snapshot.setdefault(folder.split("/")[0], []).append(f"{path.rstrip('/')}/{folder}")
+    parts = []
+    for snapshot, own in by_snapshot.items():
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        rows = reader.option("basePath", f"{path.rstrip('/')}/{snapshot}").parquet(*own)
+        parts.append(rows.select(*(rows.columns if schema is None else schema.fieldNames()), *more))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The committed contents of a table. Give ``schema`` to read a table that
     may hold no data files (an empty partitioned write leaves none)."""
     snapshot = current_snapshot(spark, path)
     if snapshot is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    folders: dict[str, list[str]] = {}
-    for folder in _kept(spark, snapshot):
-        folders.setdefault(folder.split("/")[0], []).append(f"{path.rstrip('/')}/{folder}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    parts = [reader.option("basePath", f"{path.rstrip('/')}/{name}").parquet(*own) for name, own in folders.items()]
-    if parts and schema is None:
-        reader = reader.schema(parts[0].schema)
-    parts.insert(0, reader.option("basePath", snapshot).parquet(snapshot))
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows if schema is None else rows.select(*schema.fieldNames())
+    kept = _kept(spark, snapshot)
+    older = read_folders(spark, path, kept, schema) if kept else None
+    schema = schema or (older.schema if older else None)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(snapshot)
+    rows = rows.select(*schema.fieldNames()) if schema else rows
+    return rows.unionByName(older) if older else rows
 
 
 def _write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], kept: Sequence[str] = ()) -> str:
