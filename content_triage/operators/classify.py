@@ -14,9 +14,9 @@ Three interchangeable methods:
                 (needs ``pyahocorasick``); one pass per text whatever the
                 number of rules, so it suits whole documents and large rule
                 sets.
-``join``        a broadcast theta join of the distinct texts to the rules,
-                then ``min_by`` per text, joined back on the text; it
-                materialises every match, like :func:`keyword_matches`.
+``join``        an equality join of the distinct texts' passages to the keywords
+                (see :mod:`content_triage.operators.watchlist`), then ``min_by``
+                per text. For rule sets too large for one automaton.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from content_triage.operators.watchlist import find_names
 from content_triage.schemas import BENIGN
 
 
@@ -78,7 +79,7 @@ def _rules_frame(df: DataFrame, ranked: list[tuple[int, str, str]]) -> DataFrame
 def classify_by_join(
     df: DataFrame, text_col: str, ranked: list[tuple[int, str, str]], output: str = "category"
 ) -> DataFrame:
-    """Broadcast theta join of the distinct lower-cased texts to the rules.
+    """Join the passages of the distinct lower-cased texts to the rules' keywords.
 
     A label depends only on the text, so each distinct text is matched once
     (a text repeated by many rows costs one match), the smallest priority
@@ -87,8 +88,8 @@ def classify_by_join(
     lowered = "__lowered_text"
     keyed = df.withColumn(lowered, F.lower(F.col(text_col)))
     texts = keyed.select(lowered).where(F.col(lowered).isNotNull()).distinct()
-    rules = F.broadcast(_rules_frame(df, ranked))
-    matches = texts.join(rules, F.col(lowered).contains(rules["keyword"]))
+    rules = _rules_frame(df, ranked).withColumnRenamed("keyword", "name")
+    matches = find_names(texts.select(F.col(lowered).alias("item"), F.col(lowered).alias("text")), rules).join(rules, "name").withColumnRenamed("item", lowered)
     best = matches.groupBy(lowered).agg(F.min_by("category", "priority").alias(output))
     return (
         keyed.join(best, lowered, "left")

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from content_triage.operators import classify as classifying
 from content_triage.operators import candidates, dedupe, excerpts, merge, ocr, scans, taxonomy, typeface
 from content_triage.operators.classify import rule_list
+from content_triage.operators.watchlist import find_names
 from content_triage.plans import jobs, maintenance, reports
-from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS
+from content_triage.schemas import IMAGE_ERRORS, IMAGE_SOURCE, IMAGE_SOURCES, LISTING, RULES, TEXT_RESULTS, TEXT_SOURCE
 from content_triage.sources import files
 from content_triage.sources.tables import overwrite_table, read_table
 from content_triage.workspace import work_dir
@@ -334,6 +335,21 @@ def collect_new_files(spark: SparkSession, root: str) -> DataFrame:
     return jobs.collect_new_files(d.listing("image_arrivals"), d.sources(), stored)
 
 
+def trace_files(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of each file of ``image_arrivals``, and why. Nothing of it is stored."""
+    d = Deliveries(spark, root)
+    return files.trace_files(d.listing("image_arrivals"), d.sources(), files.image_set(d.listing(), d.sources()))
+
+
+def screen_items(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """(source, item_id, name) for each of ``names`` (name) in the body of an article or the
+    text of an image."""
+    d = Deliveries(spark, root)
+    texts = {TEXT_SOURCE: _first_delivery_rows(d).select(F.col("row_hash").alias("item"), "text"), IMAGE_SOURCE: _image_text(d).select(F.col("filename").alias("item"), "text")}
+    parts = [items.select(F.struct(F.lit(source).alias("source"), F.col("item").alias("item_id")).alias("item"), "text") for source, items in texts.items()]
+    return find_names(parts[0].unionByName(parts[1]), names).select("item.*", "name")
+
+
 def extract_image_text(spark: SparkSession, root: str) -> DataFrame:
     """Store the text (or the error) of every stored image."""
     d = Deliveries(spark, root)

@@ -34,14 +34,17 @@ from content_triage.schemas import (
     BUCKETED_IMAGES,
     IMAGE_ERRORS,
     IMAGE_RESULTS,
+    IMAGE_SOURCE,
     IMAGE_TEXT,
     IMAGES,
     RULES,
     STORED_ARTICLES,
     TEXT_RESULTS,
+    TEXT_SOURCE,
 )
-from content_triage.sources.csv import read_articles_csv
-from content_triage.sources.files import image_set
+from content_triage.sources.csv import read_articles_csv, read_articles_with_rejects
+from content_triage.sources.files import image_set, list_folders
+from content_triage.sources.json import read_taxonomy_file
 from content_triage.workspace import checkpoint_root, work_dir
 from content_triage.sources.tables import (
     append_table,
@@ -155,6 +158,17 @@ def ingest_text(spark: SparkSession, csv_path: str, table: str, partition_key: s
     return store_articles(read_articles_csv(spark, csv_path), table, partition_key)
 
 
+def ingest_text_with_rejects(spark: SparkSession, csv_path: str, table: str, rejects_table: str) -> IngestReport:
+    """Store the good records of a CSV delivery, and add its broken ones (file, record, fields)
+    to a table for repair. Files whose broken records are there already add none."""
+    good, bad = read_articles_with_rejects(spark, csv_path)
+    report = store_articles(good, table)
+    if table_exists(spark, rejects_table):
+        bad = bad.join(read_table(spark, rejects_table).select("file").distinct(), "file", "left_anti")
+    append_table(bad, rejects_table)
+    return report
+
+
 def read_articles(spark: SparkSession, table: str) -> DataFrame:
     """The stored articles; partition values always read back as strings."""
     return read_table(spark, table, STORED_ARTICLES)
@@ -192,6 +206,11 @@ def ingest_images(listing: DataFrame, sources: DataFrame, table: str, mode: str
     return read_table(spark, table, IMAGES)
 
 
+def ingest_folders(spark: SparkSession, sources: DataFrame, table: str) -> DataFrame:
+    """List the watched folders and load their image files with :func:`ingest_images`."""
+    return ingest_images(list_folders(spark, [r.location for r in sources.select("location").collect()]), sources, table)
+
+
 def _upsert_images(incoming: DataFrame, table: str) -> None:
     spark = incoming.sparkSession
     # Read once for the comparison and again for the write.
@@ -522,3 +541,17 @@ def run_workflow(
             branch.result()
     paths = write_reports(spark, w.text_results, w.image_results, w.reports)
     return read_table(spark, paths["category_ratio"])
+
+
+def run_from_files(spark: SparkSession, taxonomy_path: str, csv_path: str, sources: DataFrame, root: str, recogniser=None) -> DataFrame:
+    """The whole workflow over a taxonomy JSON file, CSV files and the watched folders.
+
+    Returns every labelled item (source, item_id, item, category): an article's id is its
+    fingerprint and its item the title; an image is known by its file name.
+    """
+    listing = list_folders(spark, [r.location for r in sources.select("location").collect()])
+    run_workflow(spark, csv_path, listing, sources, read_taxonomy_file(spark, taxonomy_path), root, recogniser)
+    w = Workflow(root)
+    text = read_table(spark, w.text_results, TEXT_RESULTS).select(F.lit(TEXT_SOURCE).alias("source"), F.col("row_hash").alias("item_id"), F.col("title").alias("item"), "category")
+    images = read_table(spark, w.image_results, IMAGE_RESULTS).select(F.lit(IMAGE_SOURCE).alias("source"), F.col("filename").alias("item_id"), F.col("filename").alias("item"), "category")
+    return text.unionByName(images)

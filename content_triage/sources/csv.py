@@ -10,7 +10,8 @@ fails the job that reads it, unless the caller passes another ``mode``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from content_triage.schemas import ARTICLES
 
@@ -45,6 +46,38 @@ def read_articles_csv(spark: SparkSession, path: str, **options: str) -> DataFra
     return read_csv(spark, path, ARTICLES, **options)
 
 
+def _records(spark: SparkSession, path: str, columns: int) -> DataFrame:
+    """The records of CSV files that don't have exactly ``columns`` fields. ``record`` holds
+    their text and ``fields`` their number, NULL if a quote stays open."""
+    names = [*ARTICLES.fieldNames(), "extra"][:columns]
+    schema = StructType([StructField(c, StringType()) for c in [*names, "record"]])
+    quotes = F.length("record") - F.length(F.replace("record", F.lit('"')))
+    unquoted = F.regexp_replace("record", '"[^"]*"', "")
+    fields = F.when(quotes % 2 == 0, F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1)
+    rows = read_csv(spark, path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="record")
+    # Spark refuses to read nothing but the broken records, hence the title.
+    rows = rows.where(F.coalesce("record", "title").isNotNull() & F.col("record").isNotNull())
+    return rows.select(*names, "record", F.col("_metadata.file_path").alias("file"), fields.cast("int").alias("fields"))
+
+
+def read_articles_with_rejects(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The good records of a delivery, and the broken ones (file, record, fields).
+
+    A good record has four fields and closes every quote. A broken one comes with its
+    exact text and its number of fields, NULL where a quote stays open.
+    """
+    # Spark only tells the text of records whose length it doesn't expect. Expecting five
+    # fields gives that of all with four, whose last quote may be open.
+    right = _records(spark, path, 5)
+    good = right.where("fields = 4").select(*ARTICLES.fieldNames())
+    wrong = _records(spark, path, 4).select("file", "record", "fields")
+    # With four fields, an open quote swallows the rest of the file after the third comma.
+    unquoted = F.regexp_replace("record", '"[^"]*"', "")
+    before = F.substring_index(unquoted, '"', 1)
+    open_last = right.where(F.col("fields").isNull() & (F.length(before) - F.length(F.replace(before, F.lit(","))) == 3))
+    return good, wrong.unionByName(open_last.select("file", "record", "fields"))
+
+
 def read_articles_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The same dialect as a file stream: each new CSV file in ``path`` is read once."""
     settings = {

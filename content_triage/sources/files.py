@@ -125,6 +125,30 @@ def image_set(listing: DataFrame, sources: DataFrame, reject_conflicts: bool = F
     )
 
 
+def trace_files(listing: DataFrame, sources: DataFrame, stored: DataFrame) -> DataFrame:
+    """What storing ``listing`` would do with each of its files: (path, status, winner).
+
+    ``status`` is the first that applies: ``outside`` the watched folders; ``ignored``, hidden
+    or underscored; ``empty``; ``shadowed`` by the file ``winner`` of the same name in a
+    folder of lower rank; ``new``; ``unchanged``; or ``replaced``. ``stored`` has the
+    digest of each stored ``filename``.
+    """
+    folders = sources.select(F.regexp_replace("location", "/+$", "").alias("parent"), F.col("rank").cast("int").alias("rank"))
+    filled = F.when(F.col("length") > 0, F.xxhash64("imagebytes"))
+    # max_by skips rows without a time to order by.
+    files = listing.groupBy("path").agg(F.max_by(filled, F.when(F.col("length") > 0, F.struct("modified", F.xxhash64("imagebytes")))).alias("digest"))
+    files = files.withColumns({"filename": base_name(F.col("path")), "parent": parent_folder(F.col("path"))}).join(folders, "parent", "left")
+    hidden = F.col("filename").startswith(".") | F.col("filename").startswith("_") | (F.col("filename") == "")
+    fault = F.when(F.col("rank").isNull(), "outside").when(hidden, "ignored").when(F.col("digest").isNull(), "empty")
+    files = files.withColumn("fault", fault)
+    first = files.where("fault is null").groupBy("filename").agg(F.min(F.struct("rank", "path")).alias("first"))
+    known = stored.select("filename", F.col("digest").alias("stored"))
+    files = files.join(first, "filename", "left").join(known, "filename", "left")
+    shadowed = F.col("fault").isNull() & (F.col("first.rank") < F.col("rank"))
+    status = F.coalesce("fault", F.when(shadowed, "shadowed").when(F.col("stored").isNull(), "new").when(F.col("stored") == F.col("digest"), "unchanged").otherwise("replaced"))
+    return files.select("path", status.alias("status"), F.when(shadowed, F.col("first.path")).alias("winner"))
+
+
 def read_image_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Decode image files at ``path`` with Spark's ``image`` source:
     (origin, height, width, n_channels, mode); files that cannot be decoded
