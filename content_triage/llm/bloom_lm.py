@@ -27,8 +27,10 @@ from content_triage.llm.text import WordHashes, as_bytes, hash_runs, mix, of_wor
 
 #: Bytes of the filter that are sent to the workers at once.
 PART_BYTES = 128 << 20
-#: Bits for each entry, and bits that each entry sets: 3 % of wrong hits.
-BITS, PROBES = 8, 3
+#: Bits for each entry. It sets those of one mask in each of two 64-bit words, so that
+#: a question reads two places. About 1 in 50,000 answers is a wrong hit.
+BITS = 32
+MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).integers(0, 64, (1 << 16, 8), np.uint64), axis=1)
 #: Segments of a part; each is built by one task.
 SEGMENTS = 64
 #: Words whose exact counts are sent to the workers.
@@ -53,12 +55,13 @@ def count(texts: DataFrame) -> DataFrame:
     """(kind, h, n): the exact count of every word (kind 1) and pair (kind 2)."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 32 << 20):
+        for batch in slices(batches, 8 << 20):
             words = [tokens(text) for text in as_bytes(batch["text"])]
             if words:
                 for kind, found in ((1, words), (2, [pairs(x) for x in words])):
                     h, n = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(h), kind, np.int32)), pa.array(h.view(np.int64)), pa.array(n)], names=["kind", "h", "n"])
+                    rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(h), kind, np.int32)), pa.array(h.view(np.int64)), pa.array(n)], names=["kind", "h", "n"])
+                    yield from slices(iter([rows]), 1 << 20)
 
     return texts.select("text").mapInArrow(add, "kind int, h long, n long").groupBy("kind", "h").agg(F.sum("n").alias("n"))
 
@@ -75,33 +78,41 @@ class LogFilter:
         self.words = words
 
     @staticmethod
-    def places(h: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
-        x = mix(h + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-        step = (x >> np.uint64(32)) | np.uint64(1)
-        for probe in range(PROBES):
-            yield (x + step * np.uint64(probe)) % np.uint64(bits)
+    def places(h: np.ndarray, level: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The two words of a segment that hold a level of each hash, and the bits to set there."""
+        x = h + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64))
+        for _ in range(2):
+            x = mix(x)
+            yield ((x >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32), MASKS[x & np.uint64(0xFFFF)]
 
     @classmethod
     def segment(cls, h: np.ndarray, level: np.ndarray, size: int) -> np.ndarray:
         words = np.zeros(size, np.uint64)
         for n in range(1, int(level.max(initial=0)) + 1):
-            for at in cls.places(h[level >= n], n, 64 * size):
-                np.bitwise_or.at(words, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
+            for at, mask in cls.places(h[level >= n], n, size):
+                np.bitwise_or.at(words, at, mask)
         return words
 
     def ask(self, h: np.ndarray) -> np.ndarray:
         """The level of each hash, 0 for those that the filter doesn't hold."""
         level, size = np.zeros(len(h), np.uint8), self.words.shape[1]
-        segment, left, n = (h >> np.uint64(58)).astype(np.int64), np.arange(len(h)), 0
+        left, n = np.arange(len(h)), 0
         while len(left):
             n += 1
-            hits = np.ones(len(left), bool)
-            for at in self.places(h[left], n, 64 * size):
-                hits &= (self.words[segment[left], at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-            left = left[hits]
+            asked, first = h[left], None
+            for at, mask in self.places(asked, n, size):
+                # Only what the first word holds is looked up in the second.
+                now = slice(None) if first is None else first
+                hits = self.words[(asked[now] >> np.uint64(58)).astype(np.int64), at[now]] & mask[now] == mask[now]
+                first = np.flatnonzero(hits) if first is None else first[hits]
+            left = left[first]
             level[left] = n
         return level
 
+    def wrong_hits(self) -> float:
+        """The share of unknown pairs that the filter takes for known ones, measured."""
+        return float(np.mean(self.ask(np.random.default_rng(1).integers(0, 1 << 64, 1 << 22, np.uint64)) > 0))
+
 
 def build_filters(counts: DataFrame) -> Iterator[tuple[int, int, LogFilter]]:
     """(part, parts, filter) for all pairs in ``counts`` (h, n), one part after another."""
@@ -134,7 +145,9 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     Both scores are log10 probabilities of the whole text and its end.
     ``base_score`` knows single words only, with 0.5 added to every count;
-    ``score`` mixes that with how often the word follows the one before it. Null
+    ``score`` mixes that with how often the word follows the one before it, and the
+    probabilities of all words that may follow one add up to 1 at most, but for the
+    chance of wrong hits. Null
     and empty texts are an end alone. Repeated rows are scored each; other columns
     are ignored.
     """
@@ -177,17 +190,21 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         return fill
 
     rows = documents.select("doc_id", "text", F.lit(None).cast("binary").alias("levels"))
-    schema = rows.schema
+    schema, wrong = rows.schema, 0.0
     for part, parts, found in build_filters(counts.where("kind = 2")):
+        # What all wrong hits after one word add up to, if each is worth a count of 1.
+        wrong += found.wrong_hits() / parts * (totals.distinct or 0)
         rows = (stored(rows, "levels") if part else rows).mapInArrow(ask(part, parts, spark.sparkContext.broadcast(found)), schema)
 
     start = np.array([END], np.uint64)
 
     def likely(n: np.ndarray, before: np.ndarray, level: np.ndarray) -> np.ndarray:
         """log10 probabilities of words counted ``n`` times, each after one counted ``before`` times."""
-        # The middle of the counts of a level.
-        together = np.where(level > 0, 0.75 * 2.0 ** level.astype(float) - 0.5, 0)
-        return np.log10((1 - PAIR_WEIGHT) * (n + 0.5) / 10**log_total + PAIR_WEIGHT * together / np.maximum(before, np.maximum(together, 1)))
+        # The least count of a level. All that follows a word then adds up to its own count at
+        # most, and what wrong hits add is made up for.
+        together = np.where(level > 0, np.minimum(2.0 ** (level.astype(float) - 1), before), 0)
+        weight = np.where(before > 0, PAIR_WEIGHT, 0)
+        return np.log10((1 - weight) * (n + 0.5) / 10**log_total + weight * together / np.maximum(before + wrong, 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40

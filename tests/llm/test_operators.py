@@ -225,8 +225,38 @@ def test_language_model_counts_rare_words(odd_documents, monkeypatch):
 def test_filter_never_understates_a_level():
     h = np.random.default_rng(1).integers(0, 1 << 58, 5000, dtype=np.uint64)
     level = np.arange(5000) % 5 + 1
-    found = bloom_lm.LogFilter(np.stack([bloom_lm.LogFilter.segment(h, level, 4000)])).ask(h)
-    assert (found >= level).all() and (found > level).mean() < 0.05
+    size = 15000 * bloom_lm.BITS // 64
+    found = bloom_lm.LogFilter(np.stack([bloom_lm.LogFilter.segment(h, level, size)]))
+    assert (found.ask(h) >= level).all() and (found.ask(h) > level).mean() < 0.001
+    assert (found.ask(np.random.default_rng(2).integers(0, 1 << 58, 1 << 20, dtype=np.uint64)) > 0).mean() < 3e-5
+
+
+def test_language_model_scores_are_probabilities(spark):
+    pick = random.Random(3)
+    vocabulary = invented(4, 4000)
+    training = [" ".join(pick.choices(vocabulary, weights=range(4000, 0, -1), k=60)) for _ in range(400)]
+    counts, follows = Counter(), Counter()
+    for text in training:
+        own = [None, *text.split(), None]
+        counts.update(own[1:])
+        follows.update(itertools.pairwise(own))
+    texts = spark.createDataFrame([(0, text) for text in training], "doc_id long, text string")
+
+    total = sum(counts.values()) + 0.5 * (len(counts) + 1)
+
+    def probability(before, word):
+        """By the same rule, without wrong hits."""
+        level = follows[before, word].bit_length()
+        weight = 0.6 if counts[before] else 0
+        return (1 - weight) * (counts[word] + 0.5) / total + weight * (2 ** (level - 1) if level else 0) / max(1, counts[before])
+
+    contexts = [*pick.sample(sorted(w for w in counts if w), 5), "neverseen"]
+    assert all(0.3 < sum(probability(c, w) for w in [*counts, "neverseen"]) < 1.0001 for c in contexts)
+    asked = [(c, w) for c in contexts for w in [*(w for w in counts if w), "neverseen"]]
+    rows = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(asked)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in bloom_lm.score_texts(rows, texts).collect()}
+    off = [abs(found[i] - sum(math.log10(probability(*pair)) for pair in itertools.pairwise([None, *own, None]))) for i, own in enumerate(asked)]
+    assert np.mean(np.array(off) > 0.05) < 0.001
 
 
 def test_toxicity_of_held_out_texts(spark, data_dir, no_documents):
