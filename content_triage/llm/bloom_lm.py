@@ -41,9 +41,15 @@ PAIR_WEIGHT = 0.6
 END = WordHashes()[b" end"]
 
 
+class FewWords(WordHashes):
+    """Leaves room for the filter and for counting."""
+
+    most = 100_000
+
+
 def tokens(text: bytes) -> np.ndarray:
     """Hashes of the words of a text (A-Z in lower case), and of its end."""
-    return np.append(of_worker("words", WordHashes).of(text.lower().split()), np.uint64(END))
+    return np.append(of_worker("few words", FewWords).of(text.lower().split()), np.uint64(END))
 
 
 def pairs(words: np.ndarray) -> np.ndarray:
@@ -55,13 +61,13 @@ def count(texts: DataFrame) -> DataFrame:
     """(kind, h, n): the exact count of every word (kind 1) and pair (kind 2)."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 8 << 20):
+        for batch in slices(batches, 2 << 20):
             words = [tokens(text) for text in as_bytes(batch["text"])]
             if words:
                 for kind, found in ((1, words), (2, [pairs(x) for x in words])):
                     h, n = np.unique(np.concatenate(found), return_counts=True)
                     rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(h), kind, np.int32)), pa.array(h.view(np.int64)), pa.array(n)], names=["kind", "h", "n"])
-                    yield from slices(iter([rows]), 1 << 20)
+                    yield from slices(iter([rows]), 256 << 10)
 
     return texts.select("text").mapInArrow(add, "kind int, h long, n long").groupBy("kind", "h").agg(F.sum("n").alias("n"))
 
@@ -178,7 +184,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def ask(part: int, parts: int, sent):
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 8 << 20):
+            for batch in slices(batches, 2 << 20):
                 found = [pairs(tokens(text)) for text in as_bytes(batch["text"])]
                 h, ends = np.concatenate(found), np.cumsum([len(x) for x in found])
                 level = np.frombuffer(b"".join(batch["levels"].to_pylist()), np.uint8).copy() if part else np.zeros(len(h), np.uint8)
@@ -208,7 +214,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches, 8 << 20):
+        for batch in slices(batches, 2 << 20):
             out = {"n_tokens": [], "n_known": [], "base": [], "score": [], "rare": [], "n": [], "before": [], "level": []}
             for text, level in zip(as_bytes(batch["text"]), batch["levels"].to_pylist(), strict=True):
                 h = np.concatenate([start, tokens(text)])

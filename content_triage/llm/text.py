@@ -33,8 +33,10 @@ def of_worker(key: Hashable, make: Callable):
 class WordHashes(dict):
     """64-bit hashes of words, each computed once while it is remembered."""
 
+    most = REMEMBERED_WORDS
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
