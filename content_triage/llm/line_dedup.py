@@ -8,7 +8,7 @@ steps are DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from content_triage.llm.components import link_sets
@@ -46,15 +46,20 @@ def signatures(lines: DataFrame, characters: int) -> DataFrame:
     return shingles(lines.select("item", "line"), characters).groupBy("item").agg(F.count(F.when(F.col("at") == 1, 1)).alias("n"), *least)
 
 
+def shingle_set(line: str, characters: int) -> Column:
+    """The hashes of a line's distinct shingles, those of ``shingles``, as an array."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(F.encode(line, "UTF-16BE")) - 2 * characters + 1, F.lit(1)), F.lit(2))
+    # An outer array of one binds the encoded line, so that it is encoded only once.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-16BE")), lambda units: F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * characters)))))))
+
+
 def compare(pairs: DataFrame, characters: int) -> DataFrame:
     """Sizes of the shingle sets of the pairs (a, b, a_line, b_line) and of what they
     share, and the shingles of a that b lacks."""
-    # All rows of a pair are in one partition, so its shingles aren't shuffled.
-    near = pairs.repartition("a", "b")
-    sides = near.select("a", "b", F.explode(F.array(F.struct(F.lit(1).alias("side"), F.col("a_line").alias("line")), F.struct(F.lit(2).alias("side"), F.col("b_line").alias("line")))).alias("s")).select("a", "b", "s.side", "s.line")
-    sets = shingles(sides, characters).groupBy("a", "b", "h").agg(F.bit_or("side").alias("sides"))
-    sizes = [F.count_if(F.col("sides") == 3).alias("both"), F.count_if(F.col("sides") != 2).alias("a_size"), F.count_if(F.col("sides") != 1).alias("b_size")]
-    return sets.groupBy("a", "b").agg(*sizes, F.collect_list(F.when(F.col("sides") == 1, F.col("h"))).alias("rest"))
+    # Lines are much smaller than their sets, so sets are only made where pairs have met.
+    sets = pairs.select("a", "b", shingle_set("a_line", characters).alias("a_set"), shingle_set("b_line", characters).alias("b_set"))
+    rest = sets.select("a", "b", F.size("a_set").cast("long").alias("a_size"), F.size("b_set").cast("long").alias("b_size"), F.array_except("a_set", "b_set").alias("rest"))
+    return rest.select("a", "b", (F.col("a_size") - F.size("rest")).alias("both"), "a_size", "b_size", "rest")
 
 
 def repeated_lines(documents: DataFrame, characters: int = 8, percent: int = 80) -> DataFrame:
@@ -67,7 +72,8 @@ def repeated_lines(documents: DataFrame, characters: int = 8, percent: int = 80)
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         asked = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        texts = stored(lines.select("item", "line").join(asked, "item").groupBy("item").agg(F.first("line").alias("line")), "lines")
+        # Repeats of a line go before it is shuffled, as far as one task sees them.
+        texts = stored(lines.select("item", "line").join(asked, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line")), "lines")
         a, b = (texts.select(F.col("item").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
         return compare(pairs.join(b, "b").join(a, "a"), characters)
 
