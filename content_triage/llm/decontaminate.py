@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from content_triage.llm.storage import stored
+from content_triage.llm.storage import free_names, stored
 from content_triage.llm.text import WordHashes, as_bytes, hash_runs, of_worker, slices
 
 #: Bytes of benchmark text that are sent to the workers at once; each such part
@@ -153,6 +153,7 @@ def _marker(passages: Passages, rarest: dict):
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``documents`` that hold no passage of ``benchmark``."""
-    leaks = find_leaks(documents, benchmark, window).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_version")), "left_anti")
+    """The rows of ``documents`` that hold no passage of ``benchmark``. Null and empty texts stay."""
+    own, version = free_names(documents, "_id", "_version")
+    leaks = find_leaks(documents, benchmark, window).where("size(spans) > 0").select(F.col("doc_id").alias(own), F.col("version").alias(version))
+    return documents.join(leaks, documents["doc_id"].eqNullSafe(F.col(own)) & (F.xxhash64(documents["text"]) == F.col(version)), "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from content_triage.llm.components import link_sets
-from content_triage.llm.storage import stored
+from content_triage.llm.storage import free_names, stored
 
 #: Nine MinHashes and twelve bands of three, such that any two hashes are together in
 #: one band: a pair that agrees in five hashes always shares a band. That finds 99 %
@@ -95,15 +95,16 @@ def drop_repeated_lines(documents: DataFrame, characters: int = 8, percent: int
     Jaccard similarity of ``percent`` or more, or through others that do. Blank
     lines stay, and so do documents that lose all their lines. Null and empty
     texts stay as they are. A row that repeats another in doc_id and text is the
-    same document and keeps the same lines.
+    same document and keeps the same lines. Rows without a doc_id count as earlier than all others.
     """
     columns = [c for c in documents.columns if c != "lines_removed"]
-    places = repeated_lines(documents, characters, percent).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("places").alias("_places"))
-    joined = documents.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    kept = "array_except(sequence(0, size(lines) - 1), _places)"
+    own, version, dropped = free_names(documents, "_id", "_version", "_places")
+    places = repeated_lines(documents, characters, percent).select(F.col("doc_id").alias(own), F.col("version").alias(version), F.col("places").alias(dropped))
+    joined = documents.join(places, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64("text") == F.col(version)), "left")
+    kept = f"array_except(sequence(0, size(lines) - 1), {dropped})"
     # An outer array of one binds the split text, so that it is split only once.
     text = F.expr(f"array_join(transform(array(split(text, '\n', -1)), lines -> array_join(transform({kept}, i -> lines[i]), '\n')), '')")
     return joined.select(
-        *[F.when(F.col("_places").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else documents[c] for c in columns],
-        F.coalesce(F.size("_places"), F.lit(0)).alias("lines_removed"),
+        *[F.when(F.col(dropped).isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else documents[c] for c in columns],
+        F.coalesce(F.size(dropped), F.lit(0)).alias("lines_removed"),
     )

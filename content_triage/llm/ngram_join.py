@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from content_triage.llm.components import link_sets
-from content_triage.llm.storage import stored
+from content_triage.llm.storage import free_names, stored
 from content_triage.llm.text import WordHashes, as_bytes, hash_runs, mix, of_worker, offsets, slices
 
 #: Counters of the sketch that estimates how common a shingle is.
@@ -198,5 +198,6 @@ def keep_one_of_each(documents: DataFrame, words_in_one: int = 5, percent: int =
     """The rows of ``documents`` whose doc_id is the smallest of its near-duplicates;
     rows without a doc_id all stay. Rows that share a doc_id are judged each by its own text."""
     found = _components(documents, words_in_one, percent)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
-    return documents.join(dropped, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left_anti")
+    own, version = free_names(documents, "_id", "_version")
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(own), F.col("version").alias(version)).distinct()
+    return documents.join(dropped, (F.col("doc_id") == F.col(own)) & (F.xxhash64("text") == F.col(version)), "left_anti")

@@ -187,6 +187,16 @@ def test_repeated_lines(spark, no_documents):
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
 
 
+def test_columns_may_bear_any_name(spark):
+    text = " ".join(invented(9, 40))
+    rows = [(1, text, 1, 1, 1), (2, text, 2, 2, 2), (3, "other words", 3, 3, 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _id int, _version int, _places int")
+    benchmark = spark.createDataFrame([("a", text)], "item_id string, text string")
+    assert sorted(r._id for r in ngram_join.keep_one_of_each(documents).collect()) == [1, 3]
+    assert [r._id for r in decontaminate.drop_contaminated(documents, benchmark).collect()] == [3]
+    assert {r._places: r.lines_removed for r in line_dedup.drop_repeated_lines(documents).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_lines_that_share_one_band_are_compared(spark):
     # Two similar lines and a more frequent one, which holds the first and as much again.
     lines = []
