@@ -31,8 +31,10 @@ PART_BYTES = 128 << 20
 #: a question reads two places. About 1 in 50,000 answers is a wrong hit.
 BITS = 32
 MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).integers(0, 64, (1 << 16, 8), np.uint64), axis=1)
-#: Segments of a part; each is built by one task.
-SEGMENTS = 64
+#: The first bits of a hash name its bucket. Hashes are counted by bucket, and a part
+#: of the filter has a segment for each.
+BUCKET_BITS = 12
+BUCKETS = 1 << BUCKET_BITS
 #: Words whose exact counts are sent to the workers.
 FREQUENT = 500_000
 #: Weight of the pairs in the interpolated probability.
@@ -57,8 +59,12 @@ def pairs(words: np.ndarray) -> np.ndarray:
     return hash_runs(np.append(np.uint64(END), words), 2)
 
 
+def bucket(h: np.ndarray) -> np.ndarray:
+    return (h >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
 def count(texts: DataFrame) -> DataFrame:
-    """(kind, h, n): the exact count of every word (kind 1) and pair (kind 2)."""
+    """(kind, bucket, h, n): the exact count of every word (kind 1) and pair (kind 2)."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
@@ -66,10 +72,17 @@ def count(texts: DataFrame) -> DataFrame:
             if words:
                 for kind, found in ((1, words), (2, [pairs(x) for x in words])):
                     h, n = np.unique(np.concatenate(found), return_counts=True)
-                    rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(h), kind, np.int32)), pa.array(h.view(np.int64)), pa.array(n)], names=["kind", "h", "n"])
-                    yield from slices(iter([rows]), 256 << 10)
+                    buckets, starts = np.unique(bucket(h), return_index=True)
+                    ends = np.append(starts, len(h)).astype(np.int32)
+                    lists = [pa.ListArray.from_arrays(ends, values) for values in (h.view(np.int64), n.astype(np.int32))]
+                    rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(buckets), kind, np.int32)), pa.array(buckets.astype(np.int32)), *lists], names=["kind", "bucket", "hs", "ns"])
+                    yield from slices(iter([rows]), 1 << 20)
 
-    return texts.select("text").mapInArrow(add, "kind int, h long, n long").groupBy("kind", "h").agg(F.sum("n").alias("n"))
+    # Few rows are the same in two batches, so hashes travel as arrays, and are only
+    # unpacked and added up where their bucket lies.
+    packed = texts.select("text").mapInArrow(add, "kind int, bucket int, hs array<long>, ns array<int>").repartition("kind", "bucket")
+    counted = packed.select("kind", "bucket", F.inline(F.arrays_zip("hs", "ns")).alias("h", "n"))
+    return counted.groupBy("kind", "bucket", "h").agg(F.sum("n").alias("n"))
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -78,7 +91,7 @@ def levels(counts: np.ndarray) -> np.ndarray:
 
 
 class LogFilter:
-    """One part of the filter: ``words`` (segments x 64-bit words)."""
+    """One part of the filter: ``words`` (buckets x 64-bit words)."""
 
     def __init__(self, words: np.ndarray):
         self.words = words
@@ -91,13 +104,13 @@ class LogFilter:
             x = mix(x)
             yield ((x >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32), MASKS[x & np.uint64(0xFFFF)]
 
-    @classmethod
-    def segment(cls, h: np.ndarray, level: np.ndarray, size: int) -> np.ndarray:
-        words = np.zeros(size, np.uint64)
+    def enter(self, h: np.ndarray, level: np.ndarray) -> None:
+        """Add hashes, each with the levels from 1 to its own."""
+        size = self.words.shape[1]
         for n in range(1, int(level.max(initial=0)) + 1):
-            for at, mask in cls.places(h[level >= n], n, size):
-                np.bitwise_or.at(words, at, mask)
-        return words
+            own = h[level >= n]
+            for at, mask in self.places(own, n, size):
+                np.bitwise_or.at(self.words.reshape(-1), bucket(own) * size + at.astype(np.int64), mask)
 
     def ask(self, h: np.ndarray) -> np.ndarray:
         """The level of each hash, 0 for those that the filter doesn't hold."""
@@ -109,7 +122,7 @@ class LogFilter:
             for at, mask in self.places(asked, n, size):
                 # Only what the first word holds is looked up in the second.
                 now = slice(None) if first is None else first
-                hits = self.words[(asked[now] >> np.uint64(58)).astype(np.int64), at[now]] & mask[now] == mask[now]
+                hits = self.words[bucket(asked[now]), at[now]] & mask[now] == mask[now]
                 first = np.flatnonzero(hits) if first is None else first[hits]
             left = left[first]
             level[left] = n
@@ -124,24 +137,26 @@ def build_filters(counts: DataFrame) -> Iterator[tuple[int, int, LogFilter]]:
     """(part, parts, filter) for all pairs in ``counts`` (h, n), one part after another."""
     entries = counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
     parts = max(1, -(-entries * BITS // 8 // PART_BYTES))
-    size = max(1, math.ceil(entries * BITS / 64 / parts / SEGMENTS))
+    # Small segments would fill unevenly.
+    size = max(64, math.ceil(entries * BITS / 64 / parts / BUCKETS))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[int, np.ndarray] = {}
+        # Memory is only taken for the buckets that this task meets.
+        found, met = LogFilter(np.zeros((BUCKETS, size), np.uint64)), np.zeros(BUCKETS, bool)
         for batch in batches:
-            h, level = batch["h"].to_numpy().view(np.uint64), levels(batch["n"].to_numpy())
-            segments = h >> np.uint64(58)
-            for segment in np.unique(segments).tolist():
-                own = segments == segment
-                words[segment] = words.get(segment, np.uint64(0)) | LogFilter.segment(h[own], level[own], size)
-        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.int32()), pa.array([x.tobytes() for x in words.values()], pa.binary())], names=["segment", "words"])
+            h = batch["h"].to_numpy().view(np.uint64)
+            found.enter(h, levels(batch["n"].to_numpy()))
+            met[bucket(h)] = True
+        for segment in np.flatnonzero(met).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([found.words[segment].tobytes()], pa.binary())], names=["segment", "words"])
 
     for part in range(parts):
         own = counts.where(F.expr(f"pmod(pmod(h, {parts}) + {(1 << 64) % parts} * int(h < 0), {parts})") == part).select("h", "n")
-        built = own.repartition(F.shiftrightunsigned("h", 58)).mapInArrow(build, "segment int, words binary")
-        words = np.zeros((SEGMENTS, size), np.uint64)
-        for row in built.toLocalIterator():
-            words[row.segment] |= np.frombuffer(row.words, np.uint64)
+        words = np.zeros((BUCKETS, size), np.uint64)
+        # A bucket was counted by one task, so all tasks together return little more than one part.
+        for batch in own.mapInArrow(build, "segment int, words binary").toArrow().to_batches():
+            for segment, found in zip(batch["segment"].to_pylist(), batch["words"], strict=True):
+                words[segment] |= np.frombuffer(found.as_buffer(), np.uint64)
         yield part, parts, LogFilter(words)
 
 
@@ -159,7 +174,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     counts = stored(count(training), "counts")
-    words = counts.where("kind = 1").select("h", "n")
+    words = stored(counts.where("kind = 1").select("h", "n"), "words")
     totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     n_tokens, log_total = totals.tokens or 0, math.log10((totals.tokens or 0) + 0.5 * (totals.distinct + 1))
 

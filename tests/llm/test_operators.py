@@ -233,12 +233,13 @@ def test_language_model_counts_rare_words(odd_documents, monkeypatch):
 
 
 def test_filter_never_understates_a_level():
-    h = np.random.default_rng(1).integers(0, 1 << 58, 5000, dtype=np.uint64)
+    two_buckets = 2 << (64 - bloom_lm.BUCKET_BITS)
+    h = np.random.default_rng(1).integers(0, two_buckets, 5000, dtype=np.uint64)
     level = np.arange(5000) % 5 + 1
-    size = 15000 * bloom_lm.BITS // 64
-    found = bloom_lm.LogFilter(np.stack([bloom_lm.LogFilter.segment(h, level, size)]))
+    found = bloom_lm.LogFilter(np.zeros((2, 15000 * bloom_lm.BITS // 64 // 2), np.uint64))
+    found.enter(h, level)
     assert (found.ask(h) >= level).all() and (found.ask(h) > level).mean() < 0.001
-    assert (found.ask(np.random.default_rng(2).integers(0, 1 << 58, 1 << 20, dtype=np.uint64)) > 0).mean() < 3e-5
+    assert (found.ask(np.random.default_rng(2).integers(0, two_buckets, 1 << 20, dtype=np.uint64)) > 0).mean() < 3e-5
 
 
 def test_language_model_scores_are_probabilities(spark):
