@@ -225,13 +225,26 @@ def compact_articles(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(maintenance.data_files(spark, table), F.col("partition") == name).select("date_key", "articles", "files")
 
 
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    table = work_dir(labelled.sparkSession, "word_counts")
+    overwrite_table(candidates.word_counts(labelled), table)
+    return read_table(labelled.sparkSession, table)
+
+
 def keyword_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Words that are commoner in the bodies of a category's articles than in benign ones."""
     d = Deliveries(spark, root)
     ranked = _rules(d)
-    counts = work_dir(spark, "word_counts")
-    overwrite_table(candidates.word_counts(classifying.classify(_first_delivery_rows(d).select("title", "text"), "title", ranked)), counts)
-    return candidates.keyword_candidates(read_table(spark, counts), ranked)
+    labelled = classifying.classify(_first_delivery_rows(d).select("title", "text"), "title", ranked)
+    return candidates.keyword_candidates(_word_counts(labelled), ranked)
+
+
+def suggest_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Benign articles that read like those of a flagged category but hold none of its keywords."""
+    d = Deliveries(spark, root)
+    ranked = _rules(d)
+    labelled = classifying.classify(_first_delivery_rows(d).select("row_hash", "title", "text"), "title", ranked)
+    return candidates.suggest_labels(labelled, _word_counts(labelled), ranked)
 
 
 def purge_expired(spark: SparkSession, root: str, keep_from: dt.date = dt.date(2019, 7, 1)) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Compaction, retention and keyword candidates."""
+"""Compaction, retention, keyword candidates and label suggestions."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from content_triage.operators import candidates
 from content_triage.operators.classify import rule_list
 from content_triage.operators.taxonomy import rules_of_current
 from content_triage.plans import dataset, jobs, maintenance
@@ -116,3 +118,37 @@ def test_candidates_equal_a_plain_count(spark, data_dir, scale):
                 wanted[category, word] = (a, b, round(math.log((a + 0.5) * (B - b + 0.5) / ((A - a + 0.5) * (b + 0.5))), 9))
     got = {(r.category, r.word): (r.flagged_articles, r.benign_articles, round(r.score, 9)) for r in dataset.keyword_candidates(spark, folder).collect()}
     assert got == wanted
+
+
+def test_suggestions_equal_a_plain_model(spark):
+    # Articles made up for the test: harbour news, some of it labelled by its title, and garden news.
+    pick = random.Random(5)
+    harbour, garden, common = (["".join(pick.choices("abcdefghij", k=6)) for _ in range(30)] for _ in range(3))
+    article = lambda own: " ".join(pick.choices(own, k=12) + pick.choices(common, k=12))
+    rows = [(f"f{i}", "Smuggling again", article(harbour), "Crime") for i in range(40)]
+    rows += [(f"g{i}", "Roses", article(garden), "Unknown") for i in range(200)]
+    rows += [(f"h{i}", "Quay news", article(harbour), "Unknown") for i in range(5)]
+    rows += [("k", "Quay news", article(harbour) + " SMUGGLING", "Unknown"), ("n", "No text", None, "Unknown"), ("e", None, "", "Unknown"), ("t", None, article(harbour).upper(), "Unknown")]
+    labelled = spark.createDataFrame(rows, "row_hash string, title string, text string, category string")
+    ranked = [(1, "smuggling", "Crime"), (2, "arson", "Fire")]
+
+    held, size = defaultdict(Counter), Counter()
+    for _, _, text, category in rows:
+        size[category] += 1
+        held[category].update(set((text or "").lower().split()))
+    A, B = size["Crime"], size["Unknown"]
+    share = {w: ((a + 0.5) / (A + 1), (held["Unknown"][w] + 0.5) / (B + 1)) for w, a in held["Crime"].items() if a >= 5}
+    wanted = {}
+    for row_hash, _, text, category in rows:
+        own = set((text or "").lower().split())
+        odds = math.log((A + 0.5) / (B + 0.5)) + sum(math.log(p / q) if w in own else math.log((1 - p) / (1 - q)) for w, (p, q) in share.items())
+        if category == "Unknown" and odds > 0 and "smuggling" not in own:
+            wanted[row_hash] = odds
+    assert set(wanted) == {"h0", "h1", "h2", "h3", "h4", "t"}
+
+    found = candidates.suggest_labels(labelled, candidates.word_counts(labelled), ranked).collect()
+    assert {r.row_hash: r.log_odds for r in found} == pytest.approx(wanted)
+    assert all(r.category == "Crime" and len(r.words) == 5 and set(r.words) <= set(harbour) for r in found)
+    nothing = labelled.where("category = 'Unknown'")
+    assert candidates.suggest_labels(nothing, candidates.word_counts(nothing), ranked).count() == 0
+    assert candidates.suggest_labels(labelled.limit(0), candidates.word_counts(labelled.limit(0)), []).count() == 0
