@@ -5,11 +5,13 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from content_triage.llm import bloom_lm, decontaminate, lattice_dedup, line_dedup, line_quality, ngram_join, packing, repeats, token_files, tokens, toxicity
+from content_triage.workspace import checkpoint_root
 from tests.llm.conftest import invented
 
 
@@ -232,6 +234,16 @@ def test_language_model_counts_rare_words(odd_documents, monkeypatch):
         assert np.array(scores()) == pytest.approx(np.array(wanted))
 
 
+def test_parts_of_the_filter_share_two_copies_of_the_texts(spark, monkeypatch):
+    texts = spark.createDataFrame([(n, " ".join(invented(n, 50))) for n in range(40)], "doc_id long, text string")
+    scores = lambda: sorted((r.doc_id, r.n_tokens, r.base_score, r.score) for r in bloom_lm.score_texts(texts, texts).collect())
+    copies = lambda: {x.parent for x in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet") if "levels" in str(x.parent)}
+    wanted, before = scores(), copies()
+    monkeypatch.setattr(bloom_lm, "PART_BYTES", 2000)
+    assert np.array(scores()) == pytest.approx(np.array(wanted), rel=1e-3)
+    assert len(copies() - before) == 2
+
+
 def test_filter_never_understates_a_level():
     two_buckets = 2 << (64 - bloom_lm.BUCKET_BITS)
     h = np.random.default_rng(1).integers(0, two_buckets, 5000, dtype=np.uint64)
