@@ -292,6 +292,18 @@ def test_toxicity_of_held_out_texts(spark, data_dir, no_documents):
     assert toxicity.score_toxicity(no_documents, model).count() == 0
 
 
+def test_toxicity_trains_on_telling_features_alone(spark, monkeypatch):
+    # Made up for the test: every fifth text holds a word that stands for a toxic one.
+    texts = [(n, " ".join([*invented(n, 30), *(["badword"] if n % 5 == 0 else [])])) for n in range(200)]
+    given, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda *x: given.append(x) or train(*x))
+    model = toxicity.learn(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in texts], "doc_id long, toxic int"))
+    known, toxic, unlabelled, _ = given[0]
+    assert sorted(known) == sorted(toxicity.features(b"badword"))
+    assert all(len(x) == 2 for x in toxic) and {len(x) for x in unlabelled} == {0, 2}
+    assert model.score(b"a badword") > 0.5 > model.score(b"a word")
+
+
 def test_quality_of_held_out_texts(spark, data_dir, no_documents):
     folder = f"{data_dir}/sf0.01"
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
