@@ -1,8 +1,8 @@
 """Finding which of very many names occur in texts.
 
 Pairing every text with every name is out of the question for tens of thousands
-of names. Instead each name is known by its first bytes and its length. Tasks pick
-the passages of their texts that begin so and are as long, and only those
+of names. Instead each name is known by its first bytes, its length and a hash. Tasks
+pick the passages of their texts that agree in all three, and only those
 passages meet the names, in an equality join.
 """
 
@@ -19,46 +19,103 @@ from pyspark.sql import functions as F
 
 #: Names start with this many bytes, or fewer, in the index.
 ANCHOR = 8
-#: Names indexed at once, at up to 200 bytes each in every task; each such part is
+#: Names indexed at once, at about 60 bytes each in every task; each such part is
 #: one pass over the texts.
 NAMES = 500_000
-#: Bytes of text that are searched at once.
-CHUNK = 4 << 20
+#: Bytes of text that are searched at once, at about 80 bytes of memory each.
+CHUNK = 1 << 20
+#: Hashes are sums of bytes times powers of this odd number, modulo 2 ** 64.
+BASE = 0xD6E8FEB86659FD93
 
 
-class Beginnings:
-    """The first bytes of names, as numbers, and how long the names are that start so."""
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+class PassageHashes:
+    """Hashes of any passages of up to ``most`` bytes of text, after one pass over it."""
+
+    def __init__(self, most: int) -> None:
+        self.powers, self.inverses = _powers(BASE, most), _powers(pow(BASE, -1, 1 << 64), most)
+
+    def read(self, letters: np.ndarray) -> None:
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * self.powers[: len(letters)])])
+
+    def of(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (self.sums[starts + lengths] - self.sums[starts]) * self.inverses[starts]
+
+
+class Numbers:
+    """Finds known numbers among very many."""
 
-    def __init__(self, names: list[tuple[bytes, int]]) -> None:
-        self.lengths: dict[int, dict[int, list[int]]] = {}
-        for first, length in names:
-            self.lengths.setdefault(len(first), {}).setdefault(int.from_bytes(first, "little"), []).append(length)
-        self.sorted = {size: np.array(sorted(found), np.uint64) for size, found in self.lengths.items()}
+    def __init__(self, known: np.ndarray) -> None:
+        self.known = np.unique(known)
+        self.table = np.zeros(1 << 22, bool)
+        self.table[self._slots(self.known)] = True
+
+    @staticmethod
+    def _slots(values: np.ndarray) -> np.ndarray:
+        return values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of known ones in ``values``, and which they are."""
+        # A small table rules out most places before the search.
+        places = np.flatnonzero(self.table[self._slots(values)])
+        found = np.minimum(np.searchsorted(self.known, values[places]), len(self.known) - 1)
+        same = self.known[found] == values[places]
+        return places[same], found[same]
+
+
+class Beginnings:
+    """The first bytes of names, as numbers, how long the names are that start so, and
+    the hashes of all names."""
+
+    def __init__(self, first: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> None:
+        self.hashes, self.longest = Numbers(hashes), int(lengths.max(initial=0))
+        self.by_size = {}
+        for size in np.unique(np.minimum(lengths, ANCHOR)).tolist():
+            own = np.minimum(lengths, ANCHOR) == size
+            order = np.lexsort((lengths[own], first[own]))
+            starts, long = first[own][order], lengths[own][order]
+            new = np.append(True, (starts[1:] != starts[:-1]) | (long[1:] != long[:-1]))
+            _, at, counts = np.unique(starts[new], return_index=True, return_counts=True)
+            self.by_size[size] = Numbers(starts), long[new], at, counts
+        self.passage_hashes = PassageHashes(CHUNK + self.longest)
 
     def passages(self, data: bytes, ends: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """(text, passage) for each passage of ``data`` that may be a name. ``ends`` tells where
-        each text in it ends."""
-        letters = np.frombuffer(data, np.uint8).astype(np.uint64)
-        for size, known in self.sorted.items():
-            if len(letters) < size:
-                continue
-            windows = np.zeros(len(letters) - size + 1, np.uint64)
-            for i in range(size):
-                windows |= letters[i : i + len(windows)] << np.uint64(8 * i)
-            # A small table rules out most places before the search.
-            spread = np.uint64(0x9E3779B97F4A7C15), np.uint64(42)
-            table = np.zeros(1 << 22, bool)
-            table[known * spread[0] >> spread[1]] = True
-            places = np.flatnonzero(table[windows * spread[0] >> spread[1]])
-            found = np.minimum(np.searchsorted(known, windows[places]), len(known) - 1)
-            places = places[known[found] == windows[places]]
-            texts = np.searchsorted(ends, places, "right")
-            for place, text, window in zip(places.tolist(), texts.tolist(), windows[places].tolist(), strict=True):
-                for length in self.lengths[size][window]:
-                    if place + length <= ends[text]:
+        """(text, passage) for each passage of ``data`` that is a name, but for rare others of
+        the same hash. ``ends`` tells where each text in it ends."""
+        for start in range(0, len(data), CHUNK):
+            letters = np.frombuffer(data[start : start + CHUNK + self.longest], np.uint8).astype(np.uint64)
+            self.passage_hashes.read(letters)
+            for size, (known, all_lengths, at, counts) in self.by_size.items():
+                windows = np.zeros(max(0, min(CHUNK, len(letters) - size + 1)), np.uint64)
+                for i in range(size):
+                    windows |= letters[i : i + len(windows)] << np.uint64(8 * i)
+                places, found = known.find(windows)
+                texts = np.searchsorted(ends, start + places, "right")
+                # One length for each place at a time, so that memory doesn't grow with their number.
+                for n in range(counts[found].max(initial=0)):
+                    more = counts[found] > n
+                    places, found, texts = places[more], found[more], texts[more]
+                    lengths = all_lengths[at[found] + n]
+                    inside = np.flatnonzero(start + places + lengths <= ends[texts])
+                    hits = inside[self.hashes.find(self.passage_hashes.of(places[inside], lengths[inside]))[0]]
+                    for text, place, length in zip(texts[hits].tolist(), (start + places[hits]).tolist(), lengths[hits].tolist(), strict=True):
                         yield text, data[place : place + length]
 
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(first, length, hash) of each name."""
+    for batch in _chunks(batches):
+        names = batch["name"].cast(pa.large_binary()).to_pylist()
+        lengths = np.array([len(name) for name in names], np.int64)
+        hashes = PassageHashes(int(lengths.sum()))
+        hashes.read(np.frombuffer(b"".join(names), np.uint8).astype(np.uint64))
+        first = np.array([int.from_bytes(name[:ANCHOR], "little") for name in names], np.uint64)
+        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (first, lengths, hashes.of(np.cumsum(lengths) - lengths, lengths))], names=["first", "length", "hash"])
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = max(1, int(batch.num_rows * CHUNK / max(1, batch.nbytes)))
@@ -67,12 +124,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(items: DataFrame, names: DataFrame) -> DataFrame:
-    """(item, name) for each passage of ``items`` (item, text) that starts like one of
-    ``names`` (name) and is as long."""
-    first = F.encode("name", "UTF-8")
-    beginnings = Beginnings([(bytes(r[0]), r[1]) for r in names.select(F.substring(first, 1, ANCHOR), F.octet_length("name")).distinct().collect()])
+    """(item, name) for each passage of ``items`` (item, text) that has the first
+    bytes, the length and the hash of one of ``names`` (name)."""
+    index = names.mapInArrow(_index, "first long, length long, hash long").toArrow()
+    first, lengths, hashes = (index[column].to_numpy() for column in ("first", "length", "hash"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beginnings = Beginnings(first.view(np.uint64), lengths, hashes.view(np.uint64))
         for batch in _chunks(batches):
             texts = [text or b"" for text in batch["text"].cast(pa.large_binary()).to_pylist()]
             found = list(set(beginnings.passages(b"".join(texts), np.cumsum([len(x) for x in texts]))))

@@ -26,6 +26,13 @@ def test_matches_equal_a_search_for_each_name(spark, monkeypatch, most, chunk):
     assert found.count() == found.distinct().count()
 
 
+def test_names_that_begin_alike_give_no_further_candidates(spark):
+    names = ["northern " + "lights " * n + "x" for n in range(1, 60)]
+    items = spark.createDataFrame([(1, "northern " + "lights " * 80), (2, "a" + names[6])], "item int, text string")
+    found = watchlist._candidates(items, spark.createDataFrame([(n,) for n in names], "name string"))
+    assert [tuple(r) for r in found.collect()] == [(2, names[6])]
+
+
 def test_fifty_thousand_rules_never_pair_rows(spark):
     ranked = [(i, name, f"c{i % 5}") for i, name in enumerate(sorted(set(invented(7, 70_000, "abcdefghijkl "))), 1) if name.strip()]
     assert len(ranked) > 50_000
