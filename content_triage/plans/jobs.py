@@ -15,8 +15,10 @@ Stages and the tables they exchange::
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,8 +93,13 @@ class IngestReport:
     input_rows: int
     repeats_removed: int
     inserted: int
-    #: The rows that were inserted.
-    new: DataFrame
+    find_new: Callable[[], DataFrame] = field(repr=False)
+
+    @cached_property
+    def new(self) -> DataFrame:
+        """The rows that were inserted. After a first delivery that is the stored table, which
+        takes long to list, so it is only read when asked for."""
+        return self.find_new()
 
 
 def prepare_articles(articles: DataFrame, partition_key: str = "hash") -> DataFrame:
@@ -130,11 +137,12 @@ def store_articles(articles: DataFrame, table: str, partition_key: str = "hash")
         before = rows.join(known, "row_hash", "left_semi").count()
         if before < _observed(unique):
             append_table(new.hint("rebalance", "date_key"), table, ["date_key"])
+        find_new = lambda: new
     else:
         before = 0
         overwrite_table(rows.select(*STORED_ARTICLES.fieldNames()).hint("rebalance", "date_key"), table, ["date_key"])
-        new = read_articles(spark, table)
-    report = IngestReport(table, _observed(seen), _observed(seen) - _observed(unique), _observed(unique) - before, new)
+        find_new = lambda: read_articles(spark, table)
+    report = IngestReport(table, _observed(seen), _observed(seen) - _observed(unique), _observed(unique) - before, find_new)
     log.info(
         "articles into %s: %d delivered, %d removed as repeats, %d inserted",
         table, report.input_rows, report.repeats_removed, report.inserted,

@@ -78,6 +78,14 @@ def test_deliveries_of_any_size_insert_the_same_rows(spark, tmp_tables, monkeypa
     assert (nothing.input_rows, nothing.inserted) == (0, 0)
 
 
+def test_a_first_delivery_is_listed_only_when_asked_for(spark, tmp_tables, monkeypatch):
+    read, listed = jobs.read_articles, []
+    monkeypatch.setattr(jobs, "read_articles", lambda *args: listed.append(args) or read(*args))
+    report = jobs.store_articles(articles(spark, "a", "b"), f"{tmp_tables}/articles")
+    assert not listed
+    assert sorted(r.title for r in report.new.collect()) == ["a", "b"]
+
+
 def test_only_stored_keys_that_may_match_are_shuffled(spark, tmp_tables):
     table = f"{tmp_tables}/articles"
     jobs.store_articles(articles(spark, *[f"t{i}" for i in range(50)]), table)
