@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -317,12 +318,17 @@ def refresh_text_results(
         append_table(label_articles(unlabelled, ranked), results_table)
         return read_table(spark, results_table, TEXT_RESULTS)
     # No taxonomy has a blank keyword: a run that stops here is done again.
-    overwrite_table(spark.createDataFrame([(0, "", "")], RULES), rules_used)
+    overwrite_table(_rules_table(spark, [(0, "", "")]), rules_used)
     results = enrich_text(spark, articles_table, ranked, results_table)
-    overwrite_table(spark.createDataFrame(ranked, RULES), rules_used)
+    overwrite_table(_rules_table(spark, ranked), rules_used)
     return results
 
 
+def _rules_table(spark: SparkSession, ranked: list[tuple[int, str, str]]) -> DataFrame:
+    # Spark reads an Arrow table itself, but starts a Python worker on every core for a list.
+    return spark.createDataFrame(pa.table({name: [rule[i] for rule in ranked] for i, name in enumerate(RULES.fieldNames())}), RULES)
+
+
 def first_images(images: DataFrame, n: int) -> DataFrame:
     """The ``n`` images with the smallest file names in binary order.
 

@@ -189,3 +189,10 @@ def test_recognisers_get_images_of_any_format(spark):
 
     images = spark.createDataFrame([("a.jpeg", b"\xff\xd8\xff"), ("b.tiff", b"II*\x00")], "filename string, imagebytes binary")
     assert {r.filename: r.text for r in ocr.extract_text(images, Lengths()).collect()} == {"a.jpeg": "3 bytes", "b.tiff": "4 bytes"}
+
+
+def test_rules_are_stored_without_python_workers(spark):
+    rules = jobs._rules_table(spark, [(1, "a", "b"), (2, "c", "d")])
+    assert [tuple(r) for r in rules.collect()] == [(1, "a", "b"), (2, "c", "d")]
+    assert "ExistingRDD" not in rules._jdf.queryExecution().executedPlan().toString()
+    assert jobs._rules_table(spark, []).count() == 0
