@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from content_triage.llm import bloom_lm, decontaminate, lattice_dedup, line_dedup, line_quality, ngram_join, packing, repeats, token_files, tokens, toxicity
 from content_triage.workspace import checkpoint_root
@@ -214,6 +215,18 @@ def test_lines_that_share_one_band_are_compared(spark):
     assert len(wanted) > 380 and not wanted.intersection(left)
 
 
+def test_sketches_rule_out_only_lines_that_differ(spark):
+    own = [" ".join(invented(3000 + n, 50)) for n in range(30)]
+    changed = lambda line, n: "".join("#" if at % 40 == 0 and at < 40 * n else c for at, c in enumerate(line))
+    rows = [(10 * at + n, changed(line, n)) for at, line in enumerate(own) for n in range(8)]
+    sketches = line_dedup.sketches(spark.createDataFrame(rows, "item long, line string"), 8)
+    x, y = (sketches.select(*[F.col(c).alias(f"{side}_{c}") for c in sketches.columns]) for side in "xy")
+    found = {(r.x_item, r.y_item) for r in x.join(y, F.expr(f"x_item < y_item and {line_dedup.may_link(80)}")).collect()}
+    sets = {item: {line[at : at + 8] for at in range(len(line) - 7)} for item, line in rows}
+    alike = {(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert alike and alike <= found and all(a // 10 == b // 10 for a, b in found)
+
+
 def test_language_model(odd_documents, no_documents):
     texts = [(r.doc_id, [*words((r.text or "").translate({i: i + 32 for i in range(65, 91)})), None]) for r in odd_documents.collect()]
     counts = Counter(w for _, own in texts for w in own)
