@@ -247,6 +247,14 @@ def test_language_model_counts_rare_words(odd_documents, monkeypatch):
         assert np.array(scores()) == pytest.approx(np.array(wanted))
 
 
+def test_counts_leave_the_disk_before_texts_are_scored(spark):
+    texts = spark.createDataFrame([(1, "one two one two"), (2, "one three")], "doc_id long, text string")
+    folders = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("counts-*"))
+    before = folders()
+    assert bloom_lm.score_texts(texts, texts).count() == 2
+    assert folders() == before
+
+
 def test_parts_of_the_filter_share_two_copies_of_the_texts(spark, monkeypatch):
     texts = spark.createDataFrame([(n, " ".join(invented(n, 50))) for n in range(40)], "doc_id long, text string")
     scores = lambda: sorted((r.doc_id, r.n_tokens, r.base_score, r.score) for r in bloom_lm.score_texts(texts, texts).collect())
